@@ -42,3 +42,26 @@ def top_k_per_group(
     final = Window.partitionBy(*group).orderBy(*order)
     ranked = survivors.withColumn(rank_col, F.row_number().over(final)).where(F.col(rank_col) <= k)
     return ranked.drop("_salt", "_r")
+
+
+def number_rows(df: DataFrame, order: Sequence[Column], col: str = "position") -> DataFrame:
+    """Dense 1-based numbers of all rows under ``order`` (a total order), without one-task windows.
+
+    The rows are range-sorted across partitions and checkpointed, so the
+    partition layout is fixed.  Each partition's row count gives its offset;
+    the offsets table has one row per partition, a bound that does not grow
+    with the data, so it is broadcast.  A row's number is its partition offset
+    plus its position inside the partition.
+    """
+    ordered = df.orderBy(*order).checkpoint(eager=True)
+    tagged = ordered.select(
+        "*",
+        F.spark_partition_id().alias("_pid"),
+        F.monotonically_increasing_id().alias("_mid"),
+    )
+    counts = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_cnt"))
+    before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select("_pid", F.coalesce(F.sum("_cnt").over(before), F.lit(0)).alias("_off"))
+    inner = F.col("_mid") - F.shiftleft(F.col("_pid").cast("long"), 33)
+    numbered = tagged.join(F.broadcast(offsets), "_pid").withColumn(col, F.col("_off") + inner + 1)
+    return numbered.drop("_pid", "_mid", "_off")
