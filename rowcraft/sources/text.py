@@ -33,15 +33,21 @@ def split_literal(line: Column, sep: str) -> Column:
 def parse_delimited(lines: DataFrame, sep: str, fields: Mapping[str, tuple[int, str]], line_col: str = "line") -> DataFrame:
     """Typed columns picked by position from separator-split lines.
 
-    ``fields`` maps a name to (position, Spark type).  Surrounding white space of
-    a number is allowed; a missing field or a bad number fails the job; extra
-    fields are ignored.
+    ``fields`` maps a name to (position, Spark type).  White space around a
+    number is allowed and extra fields are ignored.  A missing field or a value
+    that does not parse raises an error and fails the job, whatever the
+    session's ANSI setting.
     """
     parts = split_literal(F.col(line_col), sep)
     cols = []
     for name, (pos, typ) in fields.items():
-        raw = F.element_at(parts, pos + 1)  # ANSI: index past the end raises
-        value = F.trim(raw).cast(typ) if typ != "string" else raw
+        raw = F.get(parts, pos)
+        if typ == "string":
+            value = F.when(raw.isNull(), F.raise_error(F.lit(f"missing field {name}"))).otherwise(raw)
+        else:
+            parsed = F.regexp_replace(raw, r"^\s+|\s+$", "").try_cast(typ)
+            message = F.concat(F.lit(f"bad or missing {name}: "), F.coalesce(raw, F.lit("<none>")), F.lit(" in: "), F.col(line_col))
+            value = F.when(parsed.isNull(), F.raise_error(message)).otherwise(parsed)
         cols.append(value.alias(name))
     return lines.select(*cols)
 
@@ -72,9 +78,24 @@ def adjacency_edges(lines: DataFrame, line_col: str = "line") -> DataFrame:
     return rows.select(F.col("vertex").alias("src"), F.explode("neighbors").alias("dst"))
 
 
-def decode_lenient(raw: Column) -> Column:
-    """Text of raw bytes decoded as UTF-8, each invalid byte sequence becoming U+FFFD."""
-    return F.make_valid_utf8(raw.cast("string"))
+def scan_text_lines_lenient(spark: SparkSession, path: str) -> DataFrame:
+    """[line, line_order]: lines decoded as UTF-8 with each invalid byte becoming U+FFFD.
+
+    ``line_order`` orders lines as they stand in the files: by file path, then
+    split offset, then position within the split.
+    """
+    raw = spark.read.text(path)
+    order = F.struct(
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_block_start").alias("block"),
+        F.monotonically_increasing_id().alias("pos"),
+    )
+    return raw.select(F.make_valid_utf8("value").alias("line"), order.alias("line_order"))
+
+
+def scan_item_catalog(spark: SparkSession, path: str, sep: str, with_genres: bool = False) -> DataFrame:
+    """[item_id, title(, genres)] from catalog text files; a repeated id takes its later line."""
+    return parse_catalog(scan_text_lines_lenient(spark, path), sep, with_genres, order_col="line_order")
 
 
 def parse_catalog(lines: DataFrame, sep: str, with_genres: bool, line_col: str = "line", order_col: str | None = None) -> DataFrame:
