@@ -7,6 +7,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rowcraft.functions.formatting import report_line
 from rowcraft.functions.units import tenths_celsius_to_fahrenheit as to_f
 
 
@@ -19,14 +20,14 @@ def max_temperature_by_station(weather: DataFrame) -> DataFrame:
     """[station_id, max_temp_f, line]: hottest TMAX per station in Fahrenheit, by station."""
     agg = readings_of_type(weather, "TMAX").groupBy("station_id").agg(F.max("value").alias("_v"))
     f = to_f(F.col("_v"))
-    line = F.format_string("%s max temperature: %.2f F", F.col("station_id"), f)
+    line = report_line("%s max temperature: %.2f F", F.col("station_id"), f)
     return agg.select("station_id", f.alias("max_temp_f"), line.alias("line")).orderBy("station_id")
 
 
 def max_precipitation_by_station(weather: DataFrame) -> DataFrame:
     """[station_id, max_prcp, line]: largest raw PRCP value per station, by station."""
     agg = readings_of_type(weather, "PRCP").groupBy("station_id").agg(F.max("value").alias("max_prcp"))
-    line = F.format_string("%s max precipitation: %d", F.col("station_id"), F.col("max_prcp"))
+    line = report_line("%s max precipitation: %d", F.col("station_id"), F.col("max_prcp"))
     return agg.select("station_id", "max_prcp", line.alias("line")).orderBy("station_id")
 
 
