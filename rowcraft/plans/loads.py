@@ -23,19 +23,20 @@ SELECT user_id, item_id, rating, rated_at, min(load_date) AS load_date FROM rati
 
 
 def latest_ratings_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the ratings loads, a calendar year of load days at a time and in order,
-    into a table of each user's current rating per movie."""
+    """Build the table of each user's current rating per movie from the ratings loads.
+
+    The loads before the last load day are merged as one backfill batch, then
+    the last day is merged on top as a daily load would be; since the merge
+    does not depend on batching, this equals merging day by day.
+    """
     ratings = read_table(spark, data_dir, "ratings")
     root = work_path(spark, "latest_ratings_merge")
-    years = sorted(r[0] for r in ratings.select(F.year("load_date")).distinct().collect())
-    current = None
-    for n, year in enumerate(years):
-        out = f"{root}/v={n}"
-        L.merge_latest(spark, ratings.where(F.year("load_date") == year), current, out)
-        current = out
-    if current is None:
+    last_day = ratings.agg(F.max("load_date")).first()[0]
+    if last_day is None:
         return spark.createDataFrame([], "user_id long, item_id long, rating double, rated_at timestamp, n_rows long")
-    return spark.read.parquet(f"{current}/rows")
+    L.merge_latest(spark, ratings.where(F.col("load_date") < F.lit(last_day)), None, f"{root}/v=0")
+    L.merge_latest(spark, ratings.where(F.col("load_date") == F.lit(last_day)), f"{root}/v=0", f"{root}/v=1")
+    return spark.read.parquet(f"{root}/v=1/rows")
 
 
 LATEST_RATINGS_MERGE_SQL = """
