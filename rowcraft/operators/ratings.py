@@ -107,7 +107,7 @@ def genre_popularity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     return joined.groupBy("genre").agg(
         F.sum("n").alias("n_ratings"),
         F.count(F.lit(1)).alias("n_movies"),
-        (F.sum("rating_sum") / F.sum("rating_cnt")).alias("avg_rating"),
+        F.try_divide(F.sum("rating_sum"), F.sum("rating_cnt").cast("double")).alias("avg_rating"),
     )
 
 

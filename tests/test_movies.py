@@ -47,3 +47,11 @@ def test_approx_distinct_raters_within_five_percent(spark, odd):
     for item, n, d in want:
         assert got[item][0] == n
         assert abs(got[item][1] - d) <= 0.05 * d
+
+
+def test_genre_with_only_null_ratings_has_null_mean(spark):
+    from rowcraft.operators import ratings as R
+
+    ratings = spark.createDataFrame([(1, 7, None), (2, 7, None)], "user_id long, item_id long, rating double")
+    movies = spark.createDataFrame([(7, "X", [0, 1] + [0] * 17, 1)], "item_id long, title string, genre_flags array<int>, line_no long")
+    assert rows_of_spark(R.genre_popularity(ratings, movies)) == [("Action", 2, 1, None)]
