@@ -12,8 +12,7 @@ from __future__ import annotations
 import argparse
 import sys
 
-from pyspark.sql import SparkSession
-
+from rowcraft.session import recommended_builder
 from rowcraft.plans import graph, loads, movies, records, recommend, similarity, text, weather
 from rowcraft.streaming import jobs as streams
 
@@ -107,7 +106,7 @@ def main(argv: list[str] | None = None) -> int:
         kwargs["user_id"] = a.user_id
     if a.k is not None:
         kwargs["k"] = a.k
-    spark = SparkSession.builder.appName(f"rowcraft-{a.job}").getOrCreate()
+    spark = recommended_builder(f"rowcraft-{a.job}").getOrCreate()
     df = JOBS[a.job](spark, a.data_dir, **kwargs)
     if a.out:
         df.write.parquet(a.out)

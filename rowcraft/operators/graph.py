@@ -87,58 +87,45 @@ def degrees_of_separation(
     counts edge occurrences into the target from vertices one level short of it.
     ``degrees`` is 0 when source equals target and NULL when the target is not
     reached within ``max_depth``; ``directions`` is 0 in both cases.
+
+    The pair list is a job parameter held by the driver; only the frontier and
+    the visited set, which grow with the graph, stay distributed.
     """
     root = work_path(spark, "separation")
-    pair_list = sorted({(int(s), int(t)) for s, t in pairs})
-    all_pairs = spark.createDataFrame(pair_list, "source long, target long")
+    pair_set = {(int(s), int(t)) for s, t in pairs}
+    result = {(s, t): (0, 0) for s, t in pair_set if s == t}
+    open_pairs = {p for p in pair_set if p[0] != p[1]}
     links = materialize(distinct_links(edges), f"{root}/links")
     occurrences = edges.select("src", "dst")
-    open_pairs = materialize(all_pairs.where(F.col("source") != F.col("target")), f"{root}/open=0")
-    found = [
-        all_pairs.where(F.col("source") == F.col("target")).select(
-            "source", "target", F.lit(0).alias("degrees"), F.lit(0).cast("long").alias("directions")
-        )
-    ]
-    sources = open_pairs.select("source").distinct()
-    frontier = materialize(sources.select("source", F.col("source").alias("vertex")), f"{root}/level=0")
+    seeds = sorted({s for s, _ in open_pairs})
+    frontier = materialize(
+        spark.createDataFrame([(s, s) for s in seeds], "source long, vertex long"), f"{root}/level=0"
+    )
     visited = frontier
     for depth in range(1, max_depth + 1):
-        if open_pairs.isEmpty():
+        if not open_pairs:
             break
         nxt = materialize(_expand(frontier, links, visited), f"{root}/level={depth}")
-        hits = open_pairs.join(
-            nxt.select("source", F.col("vertex").alias("target")), ["source", "target"], "left_semi"
-        )
-        hits = materialize(hits, f"{root}/hits={depth}")
-        if not hits.isEmpty():
+        wanted = spark.createDataFrame(sorted(open_pairs), "source long, vertex long")
+        hits = {(r[0], r[1]) for r in nxt.join(wanted, ["source", "vertex"], "left_semi").collect()}
+        if hits:
+            hit_df = spark.createDataFrame(sorted(hits), "source long, target long")
             into = frontier.join(occurrences, F.col("vertex") == F.col("src")).select("source", F.col("dst").alias("target"))
-            directions = into.join(hits, ["source", "target"], "left_semi").groupBy("source", "target").agg(
-                F.count(F.lit(1)).alias("directions")
-            )
-            found.append(
-                materialize(
-                    hits.join(directions, ["source", "target"], "left").select(
-                        "source", "target", F.lit(depth).alias("degrees"),
-                        F.coalesce("directions", F.lit(0)).cast("long").alias("directions"),
-                    ),
-                    f"{root}/found={depth}",
-                )
-            )
-            open_pairs = materialize(open_pairs.join(hits, ["source", "target"], "left_anti"), f"{root}/open={depth}")
-            nxt = nxt.join(open_pairs.select("source").distinct(), "source", "left_semi")
+            counts = into.join(hit_df, ["source", "target"], "left_semi").groupBy("source", "target").count().collect()
+            per_pair = {(r[0], r[1]): r[2] for r in counts}
+            for p in hits:
+                result[p] = (depth, per_pair.get(p, 0))
+            open_pairs -= hits
+            still = sorted({s for s, _ in open_pairs})
+            if not still:
+                break
+            nxt = nxt.where(F.col("source").isin(still))
         if nxt.isEmpty():
             break
         visited = visited.unionByName(nxt)
         frontier = nxt
-    resolved = found[0]
-    for f in found[1:]:
-        resolved = resolved.unionByName(f)
-    unresolved = all_pairs.join(resolved, ["source", "target"], "left_anti").select(
-        "source", "target", F.lit(None).cast("int").alias("degrees"), F.lit(0).cast("long").alias("directions")
-    )
-    return resolved.select(
-        "source", "target", F.col("degrees").cast("int").alias("degrees"), "directions"
-    ).unionByName(unresolved)
+    rows = [(s, t, *result.get((s, t), (None, 0))) for s, t in sorted(pair_set)]
+    return spark.createDataFrame(rows, "source long, target long, degrees int, directions long")
 
 
 def vertex_degrees(rows: DataFrame, edges: DataFrame) -> DataFrame:

@@ -13,15 +13,31 @@ import uuid
 
 from pyspark.sql import SparkSession
 
+# Settings the jobs are designed around.  Adaptive execution sizes shuffles
+# from measured map output (so one shuffle-partition setting serves every
+# scale), converts joins to broadcasts only after measuring the small side,
+# splits skewed join partitions (long user histories, hub vertices, giant
+# components) and splits hot partitions before partitioned writes.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "128m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.optimizeSkewsInRebalancePartitions.enabled": "true",
+    "spark.sql.files.maxPartitionBytes": "256m",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
 }
 
 
+def recommended_builder(app_name: str) -> SparkSession.Builder:
+    """A session builder with ``RECOMMENDED_CONF``; the master comes from the launcher."""
+    builder = SparkSession.builder.appName(app_name)
+    for key, value in RECOMMENDED_CONF.items():
+        builder = builder.config(key, value)
+    return builder
+
+
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the session names for checkpoints and written tables."""
     root = spark.sparkContext.getCheckpointDir()
