@@ -119,3 +119,8 @@ def parse_catalog(lines: DataFrame, sep: str, with_genres: bool, line_col: str =
     if with_genres:
         return latest.select("item_id", "_v.title", "_v.genres")
     return latest.select("item_id", F.col("_v").alias("title"))
+
+
+def scan_adjacency_list(spark: SparkSession, path: str) -> DataFrame:
+    """[src, dst] edge occurrences from adjacency text files at ``path``."""
+    return adjacency_edges(scan_text_lines(spark, path))
