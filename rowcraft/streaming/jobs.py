@@ -1,9 +1,11 @@
 """Streaming jobs: running aggregates over tables read as streams of files.
 
-Each job has a ``start_*`` function that wires a source folder, a keyed output
-table and a checkpoint folder (for continuous or repeated runs), and a job of
-(spark, data_dir) that runs it once over everything available in the data
-folder and returns the resulting table.
+Each job of (spark, data_dir) streams a table's files through an update-mode
+aggregate into a keyed table, processes everything available, and returns the
+table's current rows.  Passing the same ``root`` folder again continues from the
+saved progress (offsets, commits and state), so only files that arrived since
+are read.  For an always-on job, hand the same aggregate builders to
+``streaming.keyed.run_available`` with a processing-time trigger.
 """
 
 from __future__ import annotations
@@ -14,8 +16,8 @@ from pyspark.sql import functions as F
 from rowcraft.functions.catalog import current_titles
 from rowcraft.functions.tokens import word_tokens
 from rowcraft.functions.units import tenths_celsius_to_fahrenheit, utc_date
-from rowcraft.operators.ranking import top_k
 from rowcraft.functions.catalog import with_titles
+from rowcraft.operators.ranking import top_k
 from rowcraft.session import work_path
 from rowcraft.sources.tables import read_table, table_path
 from rowcraft.streaming.keyed import read_keyed, run_available, stream_parquet
