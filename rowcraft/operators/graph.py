@@ -1,7 +1,8 @@
 """Graph operators over an edge table [src, dst] of directed edge occurrences.
 
 Searches are driver-controlled loops of DataFrame steps, one small action per
-level.  Each level's result is written to the session's checkpoint folder and
+level.  The distinct links are stored once, bucketed by source vertex, so a
+level's join shuffles only its frontier.  Each level's result is written to the session's checkpoint folder and
 read back, which cuts the lineage (plans stay flat however deep the search)
 and keeps finished levels safe if executors are lost.  The frontier is joined
 to the edge table; adaptive execution broadcasts the frontier while it is small
@@ -11,6 +12,7 @@ shipped to the driver.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,6 +32,20 @@ def distinct_links(edges: DataFrame) -> DataFrame:
     return edges.select("src", "dst").distinct()
 
 
+def store_links(spark: SparkSession, edges: DataFrame, path: str) -> tuple[DataFrame, str]:
+    """Write the distinct links once as a table bucketed and sorted by ``src``.
+
+    Every search level joins its frontier to the links on ``src``; with the
+    links bucketed, a shuffle join moves only the frontier, never the edge
+    table again.  Returns the table and its catalog name (an external table:
+    dropping the name leaves the files in place).
+    """
+    name = f"rowcraft_links_{uuid.uuid4().hex}"
+    buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    distinct_links(edges).write.bucketBy(buckets, "src").sortBy("src").option("path", path).saveAsTable(name)
+    return spark.table(name), name
+
+
 def _expand(frontier: DataFrame, links: DataFrame, visited: DataFrame) -> DataFrame:
     """Vertices one link beyond the frontier [source, vertex] that are not yet visited."""
     step = frontier.join(links, F.col("vertex") == F.col("src")).select("source", F.col("dst").alias("vertex"))
@@ -42,7 +58,7 @@ def bfs(spark: SparkSession, edges: DataFrame, sources: Iterable[int], max_depth
     Unreached vertices have no row; each source has distance 0 to itself.
     """
     root = work_path(spark, "bfs")
-    links = materialize(distinct_links(edges), f"{root}/links")
+    links, links_name = store_links(spark, edges, f"{root}/links")
     seeds = spark.createDataFrame([(int(s), int(s)) for s in sources], "source long, vertex long")
     frontier = materialize(seeds, f"{root}/level=0")
     levels = [frontier.withColumn("distance", F.lit(0))]
@@ -54,6 +70,7 @@ def bfs(spark: SparkSession, edges: DataFrame, sources: Iterable[int], max_depth
         levels.append(nxt.withColumn("distance", F.lit(depth)))
         visited = visited.unionByName(nxt)
         frontier = nxt
+    spark.sql(f"DROP TABLE IF EXISTS {links_name}")
     out = levels[0]
     for lv in levels[1:]:
         out = out.unionByName(lv)
@@ -95,7 +112,7 @@ def degrees_of_separation(
     pair_set = {(int(s), int(t)) for s, t in pairs}
     result = {(s, t): (0, 0) for s, t in pair_set if s == t}
     open_pairs = {p for p in pair_set if p[0] != p[1]}
-    links = materialize(distinct_links(edges), f"{root}/links")
+    links, links_name = store_links(spark, edges, f"{root}/links")
     occurrences = edges.select("src", "dst")
     seeds = sorted({s for s, _ in open_pairs})
     frontier = materialize(
@@ -124,6 +141,7 @@ def degrees_of_separation(
             break
         visited = visited.unionByName(nxt)
         frontier = nxt
+    spark.sql(f"DROP TABLE IF EXISTS {links_name}")
     rows = [(s, t, *result.get((s, t), (None, 0))) for s, t in sorted(pair_set)]
     return spark.createDataFrame(rows, "source long, target long, degrees int, directions long")
 
