@@ -24,30 +24,54 @@ def minhash_signatures(ratings: DataFrame, num_hashes: int) -> DataFrame:
 
 
 def band_buckets(signatures: DataFrame, bands: int, rows: int) -> DataFrame:
-    """[item_id, band, bucket]: one row per movie and band."""
+    """[item_id, band, bucket, sig]: one row per movie and band, carrying the full signature."""
     keys = F.array(
         *[
             F.struct(F.lit(b).alias("band"), F.xxhash64(*[F.col("sig")[b * rows + i] for i in range(rows)]).alias("bucket"))
             for b in range(bands)
         ]
     )
-    return signatures.select("item_id", F.inline(keys))
+    return signatures.select("item_id", "sig", F.inline(keys))
+
+
+def _band_equal(a, b, band: int, rows: int):
+    return F.lit(True) if rows == 0 else _all([a[band * rows + i] == b[band * rows + i] for i in range(rows)])
+
+
+def _all(conds):
+    out = conds[0]
+    for c in conds[1:]:
+        out = out & c
+    return out
 
 
 def similar_rater_sets(ratings: DataFrame, bands: int = 48, rows: int = 2, min_similarity: float = 0.3) -> DataFrame:
     """[item_a, item_b, jaccard_est, bands_shared] for candidate pairs with estimated Jaccard of
-    their rater sets at least ``min_similarity``."""
+    their rater sets at least ``min_similarity``.
+
+    Movies meet in the join on (band, bucket).  Each joined row carries both
+    signatures, so the estimate is computed and filtered in the join's own
+    stage, and a pair is kept only in the first band where the two share a
+    bucket; the result needs no further shuffle or deduplication, and only
+    answer pairs leave the stage.  A crowded bucket is a skewed join
+    partition, which adaptive execution splits.
+    """
     n = bands * rows
-    sigs = minhash_signatures(ratings, n)
-    buckets = band_buckets(sigs, bands, rows)
-    a = buckets.select(F.col("item_id").alias("item_a"), "band", "bucket")
-    b = buckets.select(F.col("item_id").alias("item_b"), "band", "bucket")
-    cands = a.join(b, ["band", "bucket"]).where(F.col("item_a") < F.col("item_b"))
-    pairs = cands.groupBy("item_a", "item_b").agg(F.count(F.lit(1)).alias("bands_shared"))
-    sa = sigs.select(F.col("item_id").alias("item_a"), F.col("sig").alias("_sa"))
-    sb = sigs.select(F.col("item_id").alias("item_b"), F.col("sig").alias("_sb"))
-    equal = F.size(F.filter(F.zip_with("_sa", "_sb", lambda x, y: x == y), lambda e: e))
-    scored = pairs.join(sa, "item_a").join(sb, "item_b").select(
-        "item_a", "item_b", (equal.cast("double") / F.lit(n)).alias("jaccard_est"), "bands_shared"
+    buckets = band_buckets(minhash_signatures(ratings, n), bands, rows)
+    a = buckets.select(F.col("item_id").alias("item_a"), "band", "bucket", F.col("sig").alias("_sa"))
+    b = buckets.select(F.col("item_id").alias("item_b"), "band", "bucket", F.col("sig").alias("_sb"))
+    sa, sb = F.col("_sa"), F.col("_sb")
+    equal = F.size(F.filter(F.zip_with(sa, sb, lambda x, y: x == y), lambda e: e))
+    shared = F.aggregate(
+        F.array(*[_band_equal(sa, sb, j, rows).cast("int") for j in range(bands)]), F.lit(0), lambda acc, v: acc + v
+    )
+    first_shared = F.array_position(F.array(*[_band_equal(sa, sb, j, rows) for j in range(bands)]), True) - 1
+    joined = a.join(b, ["band", "bucket"]).where(F.col("item_a") < F.col("item_b"))
+    scored = joined.select(
+        "item_a", "item_b", "band",
+        (equal.cast("double") / F.lit(n)).alias("jaccard_est"),
+        shared.cast("long").alias("bands_shared"),
+        first_shared.alias("_first"),
     )
-    return scored.where(F.col("jaccard_est") >= min_similarity)
+    kept = scored.where((F.col("band") == F.col("_first")) & (F.col("jaccard_est") >= min_similarity))
+    return kept.select("item_a", "item_b", "jaccard_est", "bands_shared")
