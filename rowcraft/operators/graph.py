@@ -161,7 +161,7 @@ def vertex_degrees(rows: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def connected_components(
-    spark: SparkSession, edges: DataFrame, heads: DataFrame | None = None, max_rounds: int = 10000
+    spark: SparkSession, edges: DataFrame, heads: DataFrame | None = None, max_rounds: int = 10000, salts: int = 32
 ) -> DataFrame:
     """[vertex, component]: the smallest vertex id of each vertex's undirected component.
 
@@ -174,8 +174,8 @@ def connected_components(
     Labels are always vertices of the same component and never increase, so
     the fixpoint gives every vertex its component's minimum; pointer jumping
     makes long chains converge in a logarithmic number of rounds.  A giant
-    component makes one label very hot in the jump join; that join is
-    many-to-one, which adaptive skew handling splits across tasks.
+    component makes one label very hot; the jump lookup is repeated over
+    ``salts`` join keys so its vertices spread over that many tasks.
     """
     root = work_path(spark, "components")
     und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
@@ -194,8 +194,14 @@ def connected_components(
         prop = labels.join(nb, "vertex", "left").select(
             "vertex", F.least("label", F.coalesce("_nl", "label")).alias("label")
         )
-        hop = prop.select(F.col("vertex").alias("_lv"), F.col("label").alias("_ll"))
-        jumped = prop.join(hop, F.col("label") == F.col("_lv"), "left").select(
+        # Pointer jump: look up the label of each distinct label (unique keys on
+        # both sides), then attach it to the vertices with the lookup repeated
+        # over salts, so one label shared by a giant component spreads over tasks.
+        hop = prop.select(F.col("vertex").alias("label"), F.col("label").alias("_ll"))
+        jump = prop.select("label").distinct().join(hop, "label")
+        jump = jump.withColumn("_s", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+        salted = prop.withColumn("_s", F.pmod(F.xxhash64("vertex"), F.lit(salts)).cast("int"))
+        jumped = salted.join(jump, ["label", "_s"], "left").select(
             "vertex", F.least("label", F.coalesce("_ll", "label")).alias("label")
         )
         new = materialize(jumped, f"{root}/round={rnd}")
