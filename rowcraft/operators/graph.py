@@ -18,8 +18,12 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowcraft.operators.skew import hot_key_parts, repeated, salted
 from rowcraft.session import work_path
 
+# Vertices with more links than this have their links split over several join keys.
+HOT_VERTEX_LINKS = 100_000
+
 
 def materialize(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` to ``path`` as parquet and return a scan of it (a lineage cut)."""
@@ -32,39 +36,55 @@ def distinct_links(edges: DataFrame) -> DataFrame:
     return edges.select("src", "dst").distinct()
 
 
-def store_links(spark: SparkSession, edges: DataFrame, path: str) -> tuple[DataFrame, str]:
-    """Write the distinct links once as a table bucketed and sorted by ``src``.
+def store_links(
+    spark: SparkSession, edges: DataFrame, path: str, block_rows: int = HOT_VERTEX_LINKS
+) -> tuple[DataFrame, str, DataFrame | None]:
+    """Write the distinct links once as a table bucketed by (``src``, ``_part``).
 
     Every search level joins its frontier to the links on ``src``; with the
     links bucketed, a shuffle join moves only the frontier, never the edge
-    table again.  Returns the table and its catalog name (an external table:
-    dropping the name leaves the files in place).
+    table again.  A hub with more than ``block_rows`` links has them spread over
+    several parts (by target), so no single task holds all of a hub's links.
+    Returns the table, its catalog name (an external table: dropping the name
+    leaves the files in place) and the hub list (None without hubs).
     """
+    links = materialize(distinct_links(edges), f"{path}_distinct")
+    parts = hot_key_parts(links, "src", block_rows, f"{path}_hubs")
     name = f"rowcraft_links_{uuid.uuid4().hex}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    distinct_links(edges).write.bucketBy(buckets, "src").sortBy("src").option("path", path).saveAsTable(name)
-    return spark.table(name), name
+    salted(links, parts, "src", F.col("dst")).write.bucketBy(buckets, "src", "_part").sortBy("src").option(
+        "path", path
+    ).saveAsTable(name)
+    return spark.table(name), name, parts
+
 
+def _expand(frontier: DataFrame, links: DataFrame, visited: DataFrame, hubs: DataFrame | None) -> DataFrame:
+    """Vertices one link beyond the frontier [source, vertex] that are not yet visited.
 
-def _expand(frontier: DataFrame, links: DataFrame, visited: DataFrame) -> DataFrame:
-    """Vertices one link beyond the frontier [source, vertex] that are not yet visited."""
-    step = frontier.join(links, F.col("vertex") == F.col("src")).select("source", F.col("dst").alias("vertex"))
+    A hub in the frontier is repeated once per part of its links.
+    """
+    hub_parts = None if hubs is None else hubs.withColumnRenamed("src", "vertex")
+    fr = repeated(frontier, hub_parts, "vertex").withColumnRenamed("_part", "_fp")
+    step = fr.join(links, (F.col("vertex") == F.col("src")) & (F.col("_fp") == F.col("_part")))
+    step = step.select("source", F.col("dst").alias("vertex"))
     return step.distinct().join(visited.select("source", "vertex"), ["source", "vertex"], "left_anti")
 
 
-def bfs(spark: SparkSession, edges: DataFrame, sources: Iterable[int], max_depth: int = 10) -> DataFrame:
+def bfs(
+    spark: SparkSession, edges: DataFrame, sources: Iterable[int], max_depth: int = 10, hub_links: int = HOT_VERTEX_LINKS
+) -> DataFrame:
     """[source, vertex, distance]: least hop distance from each source, up to ``max_depth``.
 
     Unreached vertices have no row; each source has distance 0 to itself.
     """
     root = work_path(spark, "bfs")
-    links, links_name = store_links(spark, edges, f"{root}/links")
+    links, links_name, hubs = store_links(spark, edges, f"{root}/links", hub_links)
     seeds = spark.createDataFrame([(int(s), int(s)) for s in sources], "source long, vertex long")
     frontier = materialize(seeds, f"{root}/level=0")
     levels = [frontier.withColumn("distance", F.lit(0))]
     visited = frontier
     for depth in range(1, max_depth + 1):
-        nxt = materialize(_expand(frontier, links, visited), f"{root}/level={depth}")
+        nxt = materialize(_expand(frontier, links, visited, hubs), f"{root}/level={depth}")
         if nxt.isEmpty():
             break
         levels.append(nxt.withColumn("distance", F.lit(depth)))
@@ -94,7 +114,11 @@ def bfs_level_stats(spark: SparkSession, edges: DataFrame, source: int, max_dept
 
 
 def degrees_of_separation(
-    spark: SparkSession, edges: DataFrame, pairs: Iterable[tuple[int, int]], max_depth: int = 10
+    spark: SparkSession,
+    edges: DataFrame,
+    pairs: Iterable[tuple[int, int]],
+    max_depth: int = 10,
+    hub_links: int = HOT_VERTEX_LINKS,
 ) -> DataFrame:
     """[source, target, degrees, directions] for each distinct (source, target) pair.
 
@@ -112,7 +136,7 @@ def degrees_of_separation(
     pair_set = {(int(s), int(t)) for s, t in pairs}
     result = {(s, t): (0, 0) for s, t in pair_set if s == t}
     open_pairs = {p for p in pair_set if p[0] != p[1]}
-    links, links_name = store_links(spark, edges, f"{root}/links")
+    links, links_name, hubs = store_links(spark, edges, f"{root}/links", hub_links)
     occurrences = edges.select("src", "dst")
     seeds = sorted({s for s, _ in open_pairs})
     frontier = materialize(
@@ -122,7 +146,7 @@ def degrees_of_separation(
     for depth in range(1, max_depth + 1):
         if not open_pairs:
             break
-        nxt = materialize(_expand(frontier, links, visited), f"{root}/level={depth}")
+        nxt = materialize(_expand(frontier, links, visited, hubs), f"{root}/level={depth}")
         wanted = spark.createDataFrame(sorted(open_pairs), "source long, vertex long")
         hits = {(r[0], r[1]) for r in nxt.join(wanted, ["source", "vertex"], "left_semi").collect()}
         if hits:

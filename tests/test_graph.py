@@ -103,3 +103,14 @@ def test_components_match_union_find(spark, odd):
     want = _components_brute(edges + [(h, h) for (h,) in heads])
     got = dict(rows_of_spark(P.connected_components(spark, odd)))
     assert got == want
+
+
+def test_hub_split_gives_identical_results(spark, odd):
+    edges = adjacency_edges(spark.read.parquet(f"{odd}/graph_lines.parquet"))
+    plain = sorted(rows_of_spark(G.bfs(spark, edges, [5306], 10)))
+    split = sorted(rows_of_spark(G.bfs(spark, edges, [5306], 10, hub_links=20)))
+    assert plain == split and len(plain) > 1
+    pairs = [(5306, 14), (14, 5306)]
+    assert sorted(rows_of_spark(G.degrees_of_separation(spark, edges, pairs))) == sorted(
+        rows_of_spark(G.degrees_of_separation(spark, edges, pairs, hub_links=20))
+    )
