@@ -185,7 +185,12 @@ def vertex_degrees(rows: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def connected_components(
-    spark: SparkSession, edges: DataFrame, heads: DataFrame | None = None, max_rounds: int = 10000, salts: int = 32
+    spark: SparkSession,
+    edges: DataFrame,
+    heads: DataFrame | None = None,
+    max_rounds: int = 10000,
+    salts: int = 32,
+    hub_links: int = HOT_VERTEX_LINKS,
 ) -> DataFrame:
     """[vertex, component]: the smallest vertex id of each vertex's undirected component.
 
@@ -199,11 +204,15 @@ def connected_components(
     the fixpoint gives every vertex its component's minimum; pointer jumping
     makes long chains converge in a logarithmic number of rounds.  A giant
     component makes one label very hot; the jump lookup is repeated over
-    ``salts`` join keys so its vertices spread over that many tasks.
+    ``salts`` join keys so its vertices spread over that many tasks.  A hub
+    with more than ``hub_links`` links has them spread over several join keys.
     """
     root = work_path(spark, "components")
     und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     und = materialize(und.where(F.col("src") != F.col("dst")).distinct(), f"{root}/links")
+    # Links into a hub are spread over parts (by source); the hub's label is repeated per part.
+    hubs = hot_key_parts(und, "dst", hub_links, f"{root}/hubs")
+    und_parts = materialize(salted(und, hubs, "dst", F.col("src")), f"{root}/links_split")
     vertices = edges.select(F.col("src").alias("vertex")).unionByName(edges.select(F.col("dst").alias("vertex")))
     if heads is not None:
         vertices = vertices.unionByName(heads.select("vertex"))
@@ -213,7 +222,8 @@ def connected_components(
     )
     labels = materialize(labels, f"{root}/round=0")
     for rnd in range(1, max_rounds + 1):
-        nb = und.join(labels.select(F.col("vertex").alias("dst"), F.col("label").alias("_l")), "dst")
+        lab = repeated(labels.select(F.col("vertex").alias("dst"), F.col("label").alias("_l")), hubs, "dst")
+        nb = und_parts.join(lab, ["dst", "_part"])
         nb = nb.groupBy(F.col("src").alias("vertex")).agg(F.min("_l").alias("_nl"))
         prop = labels.join(nb, "vertex", "left").select(
             "vertex", F.least("label", F.coalesce("_nl", "label")).alias("label")
@@ -224,8 +234,8 @@ def connected_components(
         hop = prop.select(F.col("vertex").alias("label"), F.col("label").alias("_ll"))
         jump = prop.select("label").distinct().join(hop, "label")
         jump = jump.withColumn("_s", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        salted = prop.withColumn("_s", F.pmod(F.xxhash64("vertex"), F.lit(salts)).cast("int"))
-        jumped = salted.join(jump, ["label", "_s"], "left").select(
+        spread = prop.withColumn("_s", F.pmod(F.xxhash64("vertex"), F.lit(salts)).cast("int"))
+        jumped = spread.join(jump, ["label", "_s"], "left").select(
             "vertex", F.least("label", F.coalesce("_ll", "label")).alias("label")
         )
         new = materialize(jumped, f"{root}/round={rnd}")

@@ -114,3 +114,11 @@ def test_hub_split_gives_identical_results(spark, odd):
     assert sorted(rows_of_spark(G.degrees_of_separation(spark, edges, pairs))) == sorted(
         rows_of_spark(G.degrees_of_separation(spark, edges, pairs, hub_links=20))
     )
+
+
+def test_components_hub_split_identical(spark, odd):
+    lines = spark.read.parquet(f"{odd}/graph_lines.parquet")
+    edges, heads = adjacency_edges(lines), adjacency_rows(lines)
+    plain = sorted(rows_of_spark(G.connected_components(spark, edges, heads)))
+    split = sorted(rows_of_spark(G.connected_components(spark, edges, heads, hub_links=20)))
+    assert plain == split
