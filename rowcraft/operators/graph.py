@@ -48,8 +48,9 @@ def store_links(
     Returns the table, its catalog name (an external table: dropping the name
     leaves the files in place) and the hub list (None without hubs).
     """
-    links = materialize(distinct_links(edges), f"{path}_distinct")
-    parts = hot_key_parts(links, "src", block_rows, f"{path}_hubs")
+    links = distinct_links(edges)
+    # Counting link occurrences can only over-count a hub, which at most splits it more.
+    parts = hot_key_parts(edges.select("src"), "src", block_rows, f"{path}_hubs")
     name = f"rowcraft_links_{uuid.uuid4().hex}"
     buckets = int(spark.conf.get("spark.sql.shuffle.partitions"))
     salted(links, parts, "src", F.col("dst")).write.bucketBy(buckets, "src", "_part").sortBy("src").option(
