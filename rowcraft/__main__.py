@@ -1,6 +1,7 @@
 """Command line: run one job over a data folder and save or show its result.
 
-    spark-submit -m rowcraft <job> <data_dir> [--out PATH] [--anchor ID] [--user-id ID] [--k N]
+    spark-submit rowcraft/__main__.py <job> <data_dir> [--out PATH] [--anchor ID] [--user-id ID] [--k N]
+    python -m rowcraft <job> <data_dir> ...
 
 The master and resources come from the launcher (spark-submit or the
 environment); nothing here picks them.  Jobs that need an anchor movie or a
