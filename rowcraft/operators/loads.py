@@ -40,9 +40,11 @@ def append_deduplicated(spark: SparkSession, load: DataFrame, table: str) -> Non
         stored = spark.read.parquet(table).select(*COPY_KEY)
         cond = [kept[c] == stored[c] for c in ("user_id", "item_id", "rated_at")] + [kept["rating"].eqNullSafe(stored["rating"])]
         kept = kept.join(stored, cond, "left_anti")
-    # Rebalance on the partition column: each load day is written by few tasks
-    # (few files), and adaptive execution splits a very large day across tasks.
-    out = kept.select(*COPY_KEY, "load_date").hint("rebalance", "load_date")
+    # Rebalance on the partition column over the session's shuffle width: each
+    # load day is written by few tasks (few files), the days are written in
+    # parallel, and adaptive execution splits a very large day across tasks.
+    writers = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    out = kept.select(*COPY_KEY, "load_date").hint("rebalance", writers, "load_date")
     out.write.mode("append").partitionBy("load_date").parquet(table)
 
 
