@@ -53,6 +53,7 @@ JOBS = {
     "station_daily_range": weather.station_daily_range,
     "station_temperature_quantiles": weather.station_temperature_quantiles,
     "readings_quality_split": weather.readings_quality_split,
+    "station_weekly_precipitation": weather.station_weekly_precipitation,
     "similar_movies": similarity.similar_movies,
     "similar_movies_same_genre": similarity.similar_movies_same_genre,
     "top_similar_movies_all": similarity.top_similar_movies_all,

@@ -105,3 +105,16 @@ def quality_counts(clean: DataFrame, quarantined: DataFrame) -> DataFrame:
         F.coalesce("n_flagged", F.lit(0)).cast("long").alias("n_flagged"),
         F.coalesce("n_duplicate", F.lit(0)).cast("long").alias("n_duplicate"),
     )
+
+
+def weekly_precipitation(weather: DataFrame) -> DataFrame:
+    """[station_id, week_start, total_prcp, n_days]: PRCP summed per station and week (weeks start Monday).
+
+    Copies of a day's reading are collapsed first (one value per station and
+    day), so re-delivered rows do not inflate the totals.
+    """
+    daily = readings_of_type(weather, "PRCP").groupBy("station_id", "obs_date").agg(F.max("value").alias("_v"))
+    week = F.date_trunc("week", F.to_date("obs_date", "yyyyMMdd")).cast("date")
+    return daily.groupBy("station_id", week.alias("week_start")).agg(
+        F.sum("_v").cast("long").alias("total_prcp"), F.count(F.lit(1)).alias("n_days")
+    )

@@ -108,3 +108,16 @@ SELECT station_id,
        coalesce(sum(c - 1) FILTER (WHERE q_flag IS NULL), 0) AS n_duplicate
 FROM g GROUP BY station_id
 """
+
+
+def station_weekly_precipitation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Total precipitation per station and week, each day counted once."""
+    return W.weekly_precipitation(_readings(spark, data_dir))
+
+
+STATION_WEEKLY_PRECIPITATION_SQL = """
+WITH daily AS (SELECT station_id, obs_date, max(value) AS v FROM readings WHERE entry_type = 'PRCP' GROUP BY 1, 2)
+SELECT station_id, CAST(date_trunc('week', strptime(obs_date, '%Y%m%d')) AS DATE) AS week_start,
+       CAST(sum(v) AS BIGINT) AS total_prcp, count(*) AS n_days
+FROM daily GROUP BY 1, 2
+"""

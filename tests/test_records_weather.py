@@ -23,6 +23,7 @@ CASES = [
     (WP.station_monthly_max, WP.STATION_MONTHLY_MAX_SQL, False),
     (WP.station_daily_range, WP.STATION_DAILY_RANGE_SQL, False),
     (WP.readings_quality_split, WP.READINGS_QUALITY_SPLIT_SQL, False),
+    (WP.station_weekly_precipitation, WP.STATION_WEEKLY_PRECIPITATION_SQL, False),
 ]
 
 
