@@ -56,3 +56,17 @@ def repeated(rows: DataFrame, parts: DataFrame | None, key: str) -> DataFrame:
 def split_for_join(rows: DataFrame, parts: DataFrame | None, key: str, salt_of: Column) -> tuple[DataFrame, DataFrame]:
     """(salted side, repeated side) of the same rows for a join on (key, _part)."""
     return salted(rows, parts, key, salt_of), repeated(rows, parts, key)
+
+
+def look_up(
+    rows: DataFrame, table: DataFrame, key: str, salt_of: Column, block_rows: int, at_most: int, how: str = "left"
+) -> DataFrame:
+    """``rows`` joined to ``table``, which has each ``key`` once, with hot keys spread over several tasks.
+
+    ``at_most`` bounds the number of rows; if it is no larger than
+    ``block_rows``, no key can be hot and the keys are not counted.
+    """
+    parts = hot_key_parts(rows.select(key), key, block_rows) if at_most > block_rows else None
+    if parts is None:
+        return rows.join(table, key, how)
+    return salted(rows, parts, key, salt_of).join(repeated(table, parts, key), [key, "_part"], how).drop("_part")
