@@ -7,11 +7,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowcraft.llm import bpe, language, mixing, secrets, simhash, toxicity
+from rowcraft.llm import bpe, embeddings, language, mixing, secrets, simhash, toxicity, urls
 from rowcraft.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_multi_50k.tiktoken"
 
+# (host, path, verdict); a rule also covers the host's subdomains.
+URL_RULES = [
+    ("com", "/", "allow"),
+    ("example.com", "/en/", "block"),
+    ("www.example.com", "/en/", "allow"),
+    ("net", "/es/", "block"),
+    ("net", "/fr/", "block"),
+]
+
 
 def fold(parts: int) -> Column:
     """The part (0 to parts - 1) a document belongs to, for holding some out of training."""
@@ -72,6 +81,13 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return mix.select("doc_id", "size", "source_size", "target", mixing.words_taken().alias("taken"))
 
 
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """[page_id, host, path, rule, verdict]: whether ``URL_RULES`` allow or block each page's url."""
+    rules = spark.createDataFrame(URL_RULES, "host string, path string, verdict string")
+    pages = read_table(spark, data_dir, "pages").select("page_id", "url")
+    return urls.judged(pages, rules).select("page_id", "host", "path", "rule", "verdict")
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """[doc_id, held_out, score, predicted]: each document's toxicity, learned from four fifths of the labels.
 
@@ -83,6 +99,17 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
 
 
+def embedding_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """[vec_id, n_links, component_id, kept, recall]: embeddings of one label with a cosine of 0.93 or more.
+
+    ``kept`` marks the one vector of each group to keep; ``recall`` is the share of
+    true links found, audited on a sample.
+    """
+    groups = embeddings.near_duplicate_vectors(spark, read_table(spark, data_dir, "embeddings"), least=0.93)
+    kept = F.col("vec_id") == F.col("component")
+    return groups.select("vec_id", "n_links", F.col("component").alias("component_id"), kept.alias("kept"), "recall")
+
+
 def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """[doc_id, n_tokens, ids_sha256, decoded_sha256]: each document encoded to token ids and decoded again."""
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]

@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowcraft.llm.groups import Groups
 from rowcraft.operators.components import HOT_ROWS, component_labels
 from rowcraft.operators.skew import look_up
 from rowcraft.session import work_path
@@ -76,25 +77,6 @@ def block_masks(max_bits: int) -> list[int]:
     return [a | b for a, b in combinations(blocks, 2)]
 
 
-class Groups:
-    """Groups of the numbers 0..n-1, merged by links given as arrays."""
-
-    def __init__(self, n: int):
-        self.root = np.arange(n)
-
-    def link(self, a: np.ndarray, b: np.ndarray) -> None:
-        root = self.root
-        while True:
-            ra, rb = root[a], root[b]
-            apart = ra != rb
-            if not apart.any():
-                return
-            a, b, ra, rb = a[apart], b[apart], ra[apart], rb[apart]
-            np.minimum.at(root, np.maximum(ra, rb), np.minimum(ra, rb))
-            while (up := root[root]) is not root and not np.array_equal(up, root):
-                root[:] = up
-
-
 def trie_links(values: np.ndarray, starts: np.ndarray, max_bits: int, most: int = 1 << 20) -> Groups:
     """Group values that differ in at most ``max_bits`` bits, within each bucket.
 
@@ -159,9 +141,8 @@ def fingerprint_links(distinct: DataFrame, max_bits: int = 4) -> DataFrame:
             new = np.concatenate([[True], (way[1:] != way[:-1]) | (key[1:] != key[:-1]), [True]])
             # Signed order puts the top bit the other way round; flipping it keeps ranges and distances.
             values = fp.view(np.uint64) ^ np.uint64(1 << 63)
-            root = trie_links(values, np.flatnonzero(new), max_bits).root
-            moved = np.flatnonzero(root != np.arange(len(root)))
-            yield pa.record_batch({"src": rep[root[moved]], "dst": rep[moved]})
+            moved, least = trie_links(values, np.flatnonzero(new), max_bits).links()
+            yield pa.record_batch({"src": rep[least], "dst": rep[moved]})
 
     spread = keyed.repartition("way", "key").sortWithinPartitions("way", "key", "fp")
     return spread.mapInArrow(run, "src long, dst long")
