@@ -7,7 +7,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowcraft.llm import bpe, embeddings, language, mixing, secrets, simhash, toxicity, urls
+from rowcraft.llm import bpe, embeddings, language, mixing, passages, secrets, simhash, toxicity, urls
 from rowcraft.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -75,6 +75,14 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def shared_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """[doc_id, n_words, n_removed, kept_sha256]: each document without passages of 13 words that an earlier one has."""
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
+    found = docs.join(passages.repeated_windows(spark, docs, window=13), "doc_id", "left")
+    kept = found.select("doc_id", passages.without_windows(F.col("text"), F.col("starts"), 13).alias("_k"))
+    return kept.select("doc_id", "_k.n_words", "_k.n_removed", F.sha2(F.col("_k.kept").cast("binary"), 256).alias("kept_sha256"))
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """[doc_id, size, source_size, target, taken]: how many words of each document a weighted mix of all sources takes."""
     mix = mixing.mixed(spark, read_table(spark, data_dir, "documents"), weights=(1, 2, 3))

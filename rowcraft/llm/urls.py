@@ -21,6 +21,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from rowcraft.session import checkpoint_root
+
 UPPER, LOWER = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
 # A longer list should be split by host and filtered part by part.
 MOST_BITS = 1 << 30
@@ -122,6 +124,7 @@ def judged(pages: DataFrame, rules: DataFrame) -> DataFrame:
     A null url, or one without ``://``, has an empty host and path.  Columns of
     ``pages`` that carry the new names are replaced.
     """
+    checkpoint_root(pages.sparkSession)
     listed = rules.select(F.concat("host", "path").alias("key"), "verdict")
     lengths = [r[0] for r in rules.select(F.length("path")).distinct().collect()] or [0]
     split = pages.withColumn("host", host_of(F.col("url"))).withColumn("path", path_of(F.col("url")))
