@@ -19,6 +19,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from rowcraft.session import checkpoint_root
+
 
 def top_k(df: DataFrame, order: Sequence[Column], k: int, rank_col: str = "rank") -> DataFrame:
     """The first ``k`` rows under ``order`` (which must be a total order), numbered 1..k."""
@@ -53,6 +55,7 @@ def number_rows(df: DataFrame, order: Sequence[Column], col: str = "position") -
     with the data, so it is broadcast.  A row's number is its partition offset
     plus its position inside the partition.
     """
+    checkpoint_root(df.sparkSession)
     ordered = df.orderBy(*order).checkpoint(eager=True)
     tagged = ordered.select(
         "*",
