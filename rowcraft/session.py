@@ -10,6 +10,8 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -55,3 +57,22 @@ def checkpoint_root(spark: SparkSession) -> str:
 def work_path(spark: SparkSession, job: str) -> str:
     """A fresh, never-used folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/rowcraft/{job}/{uuid.uuid4().hex}"
+
+
+@contextmanager
+def shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """Within this block Spark deletes the shuffle files of every write as soon as it has ended.
+
+    For jobs that write several large tables one after another: local disks then
+    hold the shuffles of one write, not of all.  Spark before 4.1 ignores it.
+    """
+    key = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(key, None)
+    spark.conf.set(key, "true")
+    try:
+        yield
+    finally:
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)
