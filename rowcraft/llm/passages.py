@@ -28,7 +28,7 @@ from rowcraft.llm.fmindex import FMIndex
 from rowcraft.llm.words import WordHashes, mix
 from rowcraft.operators.components import HOT_ROWS
 from rowcraft.operators.skew import look_up
-from rowcraft.session import work_path
+from rowcraft.session import shuffles_dropped, work_path
 
 ANCHOR_WORDS = 5
 # Texts handled at once within a task, and words in one index.
@@ -176,7 +176,7 @@ def first_documents(texts: list[bytes], ids: np.ndarray, window: int) -> list[np
 
 
 def _judged_segments(merged: DataFrame, window: int) -> DataFrame:
-    """[segment, firsts]: for each window of a segment the smallest doc_id that has it."""
+    """[words, firsts]: for each window of a segment the smallest doc_id that has it."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held: list[pa.RecordBatch] = []
@@ -186,7 +186,7 @@ def _judged_segments(merged: DataFrame, window: int) -> DataFrame:
             firsts = first_documents(table["words"].to_pylist(), table["first"].to_numpy(), window)
             ends = np.concatenate([[0], np.cumsum([len(f) for f in firsts])]).astype(np.int32)
             lists = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(firsts)))
-            return pa.record_batch({"segment": table["segment"].combine_chunks(), "firsts": lists})
+            return pa.record_batch({"words": table["words"].combine_chunks(), "firsts": lists})
 
         for b in batches:
             held.append(b)
@@ -205,7 +205,7 @@ def _judged_segments(merged: DataFrame, window: int) -> DataFrame:
             yield judge(table)
 
     spread = merged.repartition("anchor").sortWithinPartitions("anchor")
-    return spread.mapInArrow(run, "segment struct<a:long,b:long>, firsts array<long>")
+    return spread.mapInArrow(run, "words binary, firsts array<long>")
 
 
 def repeated_windows(spark: SparkSession, docs: DataFrame, window: int = 13, hot_rows: int = HOT_ROWS) -> DataFrame:
@@ -219,12 +219,20 @@ def repeated_windows(spark: SparkSession, docs: DataFrame, window: int = 13, hot
     texts = texts.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     shards = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
     shared = _shared_anchors(_packed_anchors(texts, window, shards))
+    with shuffles_dropped(spark):
+        _segments(texts, shared, window).write.parquet(f"{root}/segments")
+        segments = spark.read.parquet(f"{root}/segments")
+        _starts(segments, window, hot_rows).write.parquet(f"{root}/starts")
+    return spark.read.parquet(f"{root}/starts")
+
+
+def _starts(segments: DataFrame, window: int, hot_rows: int) -> DataFrame:
+    """[doc_id, starts] of the windows whose first document is an earlier one."""
     named = F.struct(F.xxhash64("words").alias("a"), F.xxhash64("words", F.lit(1)).alias("b")).alias("segment")
-    _segments(texts, shared, window).select("*", named).write.parquet(f"{root}/segments")
-    segments = spark.read.parquet(f"{root}/segments")
-    merged = segments.groupBy("segment", "anchor", "words").agg(F.min("doc_id").alias("first"))
-    judged = _judged_segments(merged, window)
-    places = look_up(segments.select("doc_id", "start", "segment"), judged, "segment", F.col("doc_id"), hot_rows, segments.count(), "inner")
+    merged = segments.groupBy("anchor", "words").agg(F.min("doc_id").alias("first"))
+    judged = _judged_segments(merged, window).select(named, "firsts")
+    own = segments.select("doc_id", "start", named)
+    places = look_up(own, judged, "segment", F.col("doc_id"), hot_rows, segments.count(), "inner")
     later = F.transform("firsts", lambda first, i: F.when(first < F.col("doc_id"), F.col("start") + i))
     found = places.select("doc_id", F.filter(later, lambda s: s.isNotNull()).alias("starts")).where(F.size("starts") > 0)
     # No more than a document has windows.
