@@ -80,25 +80,37 @@ def _packed_anchors(docs: DataFrame, window: int, shards: int) -> DataFrame:
                 found.append(grams[where[new]])
                 owners.append(ids[np.searchsorted(starts, at[new], side="right") - 1])
             value, owner = np.concatenate(found), np.concatenate(owners)
-            shard = (value >> np.uint64(20)) % np.uint64(shards)
-            order = np.argsort(shard, kind="stable")
-            cuts = np.searchsorted(shard[order], np.arange(shards + 1, dtype=np.uint64))
-            full = np.flatnonzero(np.diff(cuts))
-            pack = lambda x: pa.array([x[order[cuts[s] : cuts[s + 1]]].tobytes() for s in full], pa.binary())
-            yield pa.record_batch({"shard": pa.array(full, pa.int32()), "hashes": pack(value), "ids": pack(owner)})
+            yield _packed(value, owner, value, shards)
 
-    return docs.mapInArrow(run, "shard int, hashes binary, ids binary")
+    return docs.mapInArrow(run, PACKED)
 
 
-def _shared_anchors(packed: DataFrame) -> DataFrame:
+PACKED = "shard int, hashes binary, ids binary"
+
+
+def _packed(value: np.ndarray, owner: np.ndarray, dealt_by: np.ndarray, shards: int) -> pa.RecordBatch:
+    """Hashes and their documents as one row of packed numbers for each shard."""
+    shard = (mix(dealt_by.view(np.uint64)) >> np.uint64(20)) % np.uint64(shards)
+    order = np.argsort(shard, kind="stable")
+    cuts = np.searchsorted(shard[order], np.arange(shards + 1, dtype=np.uint64))
+    full = np.flatnonzero(np.diff(cuts))
+    pack = lambda x: pa.array([x[order[cuts[s] : cuts[s + 1]]].tobytes() for s in full], pa.binary())
+    return pa.record_batch({"shard": pa.array(full, pa.int32()), "hashes": pack(value), "ids": pack(owner)})
+
+
+def _unpacked(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    whole = lambda name: b"".join(batch.column(name).to_pylist())
+    return np.frombuffer(whole("hashes"), np.uint64), np.frombuffer(whole("ids"), np.int64)
+
+
+def _shared_anchors(packed: DataFrame, shards: int) -> DataFrame:
     """[doc_id, hashes]: the anchors that a document has in common with another one, packed."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # One entry for each hash so far: the first document with it, and whether a second one was met.
         known, first, shared = np.empty(0, np.uint64), np.empty(0, np.int64), np.empty(0, bool)
         for b in batches:
-            value = np.concatenate([np.frombuffer(x.as_buffer(), np.uint64) for x in b.column("hashes")] or [known[:0]])
-            owner = np.concatenate([np.frombuffer(x.as_buffer(), np.int64) for x in b.column("ids")] or [first[:0]])
+            value, owner = _unpacked(b)
             told = np.concatenate([shared, np.zeros(len(value), bool)])
             fresh = np.concatenate([~shared, np.ones(len(value), bool)])
             value, owner = np.concatenate([known, value]), np.concatenate([first, owner])
@@ -111,28 +123,33 @@ def _shared_anchors(packed: DataFrame) -> DataFrame:
             many |= np.logical_or.reduceat(told, start)
             known, first, shared = value[start], owner[start], many
             out = fresh & np.repeat(many, np.diff(start, append=len(value)))
-            value, owner = value[out], owner[out]
-            order = np.argsort(owner, kind="stable")
-            value, owner = value[order], owner[order]
-            ids, cuts = np.unique(owner, return_index=True)
-            lists = [x.tobytes() for x in np.split(value, cuts[1:])] if len(ids) else []
-            yield pa.record_batch({"doc_id": pa.array(ids, pa.int64()), "hashes": pa.array(lists, pa.binary())})
+            yield _packed(value[out], owner[out], owner[out], shards)
 
-    return packed.repartition("shard").mapInArrow(run, "doc_id long, hashes binary")
+    def by_document(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = [_unpacked(b) for b in batches]
+        if not parts:
+            return
+        value, owner = (np.concatenate(x) for x in zip(*parts))
+        order = np.argsort(owner, kind="stable")
+        ids, cuts = np.unique(owner[order], return_index=True)
+        for at in range(0, len(ids), 10_000):
+            ends = np.append(cuts, len(order))[at : at + 10_001]
+            lists = [value[order[a:b]].tobytes() for a, b in zip(ends, ends[1:])]
+            yield pa.record_batch({"doc_id": pa.array(ids[at : at + 10_000]), "hashes": pa.array(lists, pa.binary())})
+
+    shared = packed.repartition("shard").mapInArrow(run, PACKED)
+    return shared.repartition("shard").mapInArrow(by_document, "doc_id long, hashes binary")
 
 
 def _segments(docs: DataFrame, shared: DataFrame, window: int) -> DataFrame:
     """[doc_id, start, anchor, words]: runs of windows with a shared anchor, as words joined by spaces."""
-    # A document's lists hold no more than its own anchors.
-    per_doc = shared.groupBy("doc_id").agg(F.collect_list("hashes").alias("hashes"))
-
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashed = WordHashes()
         for b in _slices(batches):
             split = [(t or b"").split() for t in b.column("text").to_pylist()]
             flat, starts = hashed.flat(split)
             at, where, grams = anchors(flat, starts, window)
-            common = np.frombuffer(b"".join(h for own in b.column("hashes").to_pylist() for h in own), np.uint64)
+            common = np.frombuffer(b"".join(b.column("hashes").to_pylist()), np.uint64)
             new = np.flatnonzero(np.diff(where, prepend=-1))
             last = np.append(new[1:], len(where))[: len(new)] - 1
             keep = np.isin(grams[where[new]], common)
@@ -149,7 +166,7 @@ def _segments(docs: DataFrame, shared: DataFrame, window: int) -> DataFrame:
                 }
             )
 
-    return docs.join(per_doc, "doc_id").mapInArrow(run, "doc_id long, start int, anchor long, words binary")
+    return docs.join(shared, "doc_id").mapInArrow(run, "doc_id long, start int, anchor long, words binary")
 
 
 def first_documents(texts: list[bytes], ids: np.ndarray, window: int) -> list[np.ndarray]:
@@ -218,7 +235,7 @@ def repeated_windows(spark: SparkSession, docs: DataFrame, window: int = 13, hot
     texts = docs.where("doc_id is not null and text is not null")
     texts = texts.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
     shards = 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
-    shared = _shared_anchors(_packed_anchors(texts, window, shards))
+    shared = _shared_anchors(_packed_anchors(texts, window, shards), shards)
     with shuffles_dropped(spark):
         _segments(texts, shared, window).write.parquet(f"{root}/segments")
         segments = spark.read.parquet(f"{root}/segments")
