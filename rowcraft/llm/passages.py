@@ -180,8 +180,9 @@ def first_documents(texts: list[bytes], ids: np.ndarray, window: int) -> list[np
     counts = lengths - window
     at = np.repeat(begins - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
     low, high = np.empty(len(at), np.int64), np.empty(len(at), np.int64)
-    for i in range(0, len(at), 100_000):
-        part = slice(i, i + 100_000)
+    # Blocks small enough for a processor's cache.
+    for i in range(0, len(at), 8_192):
+        part = slice(i, i + 8_192)
         low[part], high[part] = index.ranges(flat[at[part, None] + np.arange(window)])
     # Ranges of patterns of one length are equal or apart.
     owner = np.append(np.repeat(ids, lengths)[index.suffixes], np.iinfo(np.int64).max)

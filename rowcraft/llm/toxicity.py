@@ -72,9 +72,12 @@ def fit(
     seed: int = 7,
 ) -> Weights:
     """FTRL-proximal over the texts in a random order, ``epochs`` times; without texts all scores are 0.5."""
-    doc, slot = hashed_features(texts, WordHashes(), bits)
-    once = np.unique((doc << bits) | slot)
-    own = np.split(once & ((1 << bits) - 1), np.searchsorted(once, np.arange(1, len(texts)) << bits)) if texts else []
+    words, own = WordHashes(), []
+    for at in range(0, len(texts), 100):
+        doc, slot = hashed_features(texts[at : at + 100], words, bits)
+        once = np.unique((doc << bits) | slot)
+        cuts = np.searchsorted(once, np.arange(1, len(texts[at : at + 100])) << bits)
+        own += [x.astype(np.int32) for x in np.split(once & ((1 << bits) - 1), cuts)]
     z, n = np.zeros(1 << bits), np.zeros(1 << bits)
     zb = nb = 0.0
     rng = np.random.default_rng(seed)
