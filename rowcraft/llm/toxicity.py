@@ -53,10 +53,13 @@ class Weights:
     def scores(self, texts: Sequence[bytes | None], words: WordHashes) -> np.ndarray:
         table = np.zeros(1 << self.bits, np.float32)
         table[self.slots] = self.values
-        doc, slot = hashed_features(texts, words, self.bits)
-        told = table[slot] != 0
-        once = np.unique((doc[told] << self.bits) | slot[told])
-        sums = np.bincount(once >> self.bits, table[once & ((1 << self.bits) - 1)], len(texts))
+        sums = np.zeros(len(texts))
+        for at in range(0, len(texts), 100):
+            part = texts[at : at + 100]
+            doc, slot = hashed_features(part, words, self.bits)
+            told = table[slot] != 0
+            once = np.unique((doc[told] << self.bits) | slot[told])
+            sums[at : at + 100] = np.bincount(once >> self.bits, table[once & ((1 << self.bits) - 1)], len(part))
         return 1 / (1 + np.exp(-np.clip(sums + self.bias, -35, 35)))
 
 
