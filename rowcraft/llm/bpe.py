@@ -18,7 +18,7 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, IntegerType, StructField, StructType
 
 # The split pattern that belongs to the rank files.
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -72,25 +72,41 @@ def read_ranks(spark: SparkSession, path: str) -> bytes:
     return bytes(spark.read.format("binaryFile").load(path).first().content)
 
 
+def _encode(codec: Codec, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches in small parts, with ``ids`` after the other columns."""
+    for b in batches:
+        for at in range(0, b.num_rows, 64):
+            part = b.slice(at, 64)
+            ids = pa.array([codec.encode(t.as_py() or "") for t in part.column("text")], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([*part.columns, ids], [*part.schema.names, "ids"])
+
+
+def _decode(codec: Codec, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The batches with ``decoded`` after the other columns."""
+    for b in batches:
+        data = pa.array([codec.decode(t.as_py() or []) for t in b.column("ids")], pa.binary())
+        yield pa.RecordBatch.from_arrays([*b.columns, data], [*b.schema.names, "decoded"])
+
+
+def _with(docs: DataFrame, ranks: bytes, steps: list, new: dict[str, DataType]) -> DataFrame:
+    kept = docs.select(*(c for c in docs.columns if c not in new))
+    schema = StructType([*kept.schema.fields, *(StructField(n, t) for n, t in new.items())])
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        codec = Codec(ranks)
+        for step in steps:
+            batches = step(codec, batches)
+        return batches
+
+    return kept.mapInArrow(run, schema)
+
+
 def encoded(docs: DataFrame, ranks: bytes) -> DataFrame:
     """``docs`` with ``ids``, the token ids of ``text``; a null text counts as empty and has none.
 
     A column named ``ids`` is replaced.
     """
-    kept = [c for c in docs.columns if c != "ids"]
-    codec = None
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nonlocal codec
-        codec = codec or Codec(ranks)
-        for b in batches:
-            for at in range(0, b.num_rows, 256):
-                part = b.slice(at, 256)
-                ids = pa.array([codec.encode(t.as_py() or "") for t in part.column("text")], pa.list_(pa.int32()))
-                yield pa.RecordBatch.from_arrays([*part.columns, ids], [*part.schema.names, "ids"])
-
-    fields = docs.select(*kept).schema.fields
-    return docs.select(*kept).mapInArrow(run, StructType([*fields]).add("ids", ArrayType(IntegerType())))
+    return _with(docs, ranks, [_encode], {"ids": ArrayType(IntegerType())})
 
 
 def decoded(docs: DataFrame, ranks: bytes) -> DataFrame:
@@ -98,15 +114,9 @@ def decoded(docs: DataFrame, ranks: bytes) -> DataFrame:
 
     A column named ``decoded`` is replaced.
     """
-    kept = [c for c in docs.columns if c != "decoded"]
-    codec = None
+    return _with(docs, ranks, [_decode], {"decoded": BinaryType()})
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        nonlocal codec
-        codec = codec or Codec(ranks)
-        for b in batches:
-            data = pa.array([codec.decode(t.as_py() or []) for t in b.column("ids")], pa.binary())
-            yield pa.RecordBatch.from_arrays([*b.columns, data], [*b.schema.names, "decoded"])
-
-    fields = docs.select(*kept).schema.fields
-    return docs.select(*kept).mapInArrow(run, StructType([*fields]).add("decoded", BinaryType()))
+
+def round_trip(docs: DataFrame, ranks: bytes) -> DataFrame:
+    """``docs`` with ``ids`` and ``decoded``: both steps in one pass, so the ids travel once."""
+    return _with(docs, ranks, [_encode, _decode], {"ids": ArrayType(IntegerType()), "decoded": BinaryType()})

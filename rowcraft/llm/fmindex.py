@@ -26,7 +26,10 @@ class BitRow:
 
 
 class FMIndex:
-    """Index of ``symbols`` (numbers from 0) for patterns of at most ``depth`` symbols."""
+    """Index of ``symbols`` (numbers from 0) for patterns of at most ``depth`` symbols.
+
+    The last symbol must be one that no pattern holds.
+    """
 
     def __init__(self, symbols: np.ndarray, depth: int):
         n = len(symbols)

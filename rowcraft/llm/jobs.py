@@ -123,7 +123,7 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     ranks = bpe.read_ranks(spark, os.path.join(folder, TOKENIZER_FILE))
     docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    both = bpe.decoded(bpe.encoded(docs, ranks).drop("text"), ranks)
+    both = bpe.round_trip(docs, ranks)
     return both.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),

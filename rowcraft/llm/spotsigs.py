@@ -39,8 +39,9 @@ def signatures(text: Column, chain: int = 2) -> Column:
 
     Case and punctuation do not matter.  A text with fewer than ``FEW`` signatures
     also gets the chains that begin at each of its content words; if there are
-    none either, the hash of the whole text is its signature.  A null text counts
-    as empty.
+    none either, the hash of the whole text is its signature.  So an edit that takes
+    a text across ``FEW`` makes it look less like itself.  A null text counts as
+    empty.
     """
     words = "|".join(sorted({w for line in COMMON for w in line.split()}))
     text = F.coalesce(text, F.lit(""))

@@ -18,7 +18,7 @@ WORD = r"[^\x20\x09-\x0D]+"
 class WordHashes(dict):
     """XXH64 of a word's bytes, remembered for the words seen lately."""
 
-    def __init__(self, limit: int = 500_000):
+    def __init__(self, limit: int = 200_000):
         super().__init__()
         self.limit = limit
 
