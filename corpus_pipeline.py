@@ -58,7 +58,7 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """[doc_id, lang, source, ids, n_tokens, exact]: token ids, and whether they decode to the very text."""
     ranks = bpe.read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
-    both = bpe.decoded(bpe.encoded(docs.select("doc_id", "lang", "source", "text"), ranks), ranks)
+    both = bpe.round_trip(docs.select("doc_id", "lang", "source", "text"), ranks)
     same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
     return both.select("doc_id", "lang", "source", "ids", F.size("ids").cast("long").alias("n_tokens"), same.alias("exact"))
 
