@@ -18,6 +18,7 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowcraft.operators.components import component_labels
 from rowcraft.operators.skew import hot_key_parts, repeated, salted
 from rowcraft.session import work_path
 
@@ -186,64 +187,18 @@ def vertex_degrees(rows: DataFrame, edges: DataFrame) -> DataFrame:
 
 
 def connected_components(
-    spark: SparkSession,
-    edges: DataFrame,
-    heads: DataFrame | None = None,
-    max_rounds: int = 10000,
-    salts: int = 32,
-    hub_links: int = HOT_VERTEX_LINKS,
+    spark: SparkSession, edges: DataFrame, heads: DataFrame | None = None, hub_links: int = HOT_VERTEX_LINKS
 ) -> DataFrame:
     """[vertex, component]: the smallest vertex id of each vertex's undirected component.
 
     Vertices are the ends of ``edges`` plus the ``vertex`` column of ``heads``
     (such as vertices heading an adjacency line without links); an isolated
-    vertex is its own component.
-
-    Min-label propagation with pointer jumping: each round a vertex takes the
-    least label among itself and its neighbours, then the label of its label.
-    Labels are always vertices of the same component and never increase, so
-    the fixpoint gives every vertex its component's minimum; pointer jumping
-    makes long chains converge in a logarithmic number of rounds.  A giant
-    component makes one label very hot; the jump lookup is repeated over
-    ``salts`` join keys so its vertices spread over that many tasks.  A hub
-    with more than ``hub_links`` links has them spread over several join keys.
+    vertex is its own component.  Vertices with more than ``hub_links`` links have
+    them spread over several join keys.
     """
-    root = work_path(spark, "components")
-    und = edges.select("src", "dst").unionByName(edges.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    und = materialize(und.where(F.col("src") != F.col("dst")).distinct(), f"{root}/links")
-    # Links into a hub are spread over parts (by source); the hub's label is repeated per part.
-    hubs = hot_key_parts(und, "dst", hub_links, f"{root}/hubs")
-    und_parts = materialize(salted(und, hubs, "dst", F.col("src")), f"{root}/links_split")
-    vertices = edges.select(F.col("src").alias("vertex")).unionByName(edges.select(F.col("dst").alias("vertex")))
+    vertices = edges.select(F.explode(F.array("src", "dst")).alias("vertex"))
     if heads is not None:
         vertices = vertices.unionByName(heads.select("vertex"))
-    nb_min = und.groupBy(F.col("src").alias("vertex")).agg(F.min("dst").alias("_m"))
-    labels = vertices.distinct().join(nb_min, "vertex", "left").select(
-        "vertex", F.least("vertex", F.coalesce("_m", "vertex")).alias("label")
-    )
-    labels = materialize(labels, f"{root}/round=0")
-    for rnd in range(1, max_rounds + 1):
-        lab = repeated(labels.select(F.col("vertex").alias("dst"), F.col("label").alias("_l")), hubs, "dst")
-        nb = und_parts.join(lab, ["dst", "_part"])
-        nb = nb.groupBy(F.col("src").alias("vertex")).agg(F.min("_l").alias("_nl"))
-        prop = labels.join(nb, "vertex", "left").select(
-            "vertex", F.least("label", F.coalesce("_nl", "label")).alias("label")
-        )
-        # Pointer jump: look up the label of each distinct label (unique keys on
-        # both sides), then attach it to the vertices with the lookup repeated
-        # over salts, so one label shared by a giant component spreads over tasks.
-        hop = prop.select(F.col("vertex").alias("label"), F.col("label").alias("_ll"))
-        jump = prop.select("label").distinct().join(hop, "label")
-        jump = jump.withColumn("_s", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-        spread = prop.withColumn("_s", F.pmod(F.xxhash64("vertex"), F.lit(salts)).cast("int"))
-        jumped = spread.join(jump, ["label", "_s"], "left").select(
-            "vertex", F.least("label", F.coalesce("_ll", "label")).alias("label")
-        )
-        new = materialize(jumped, f"{root}/round={rnd}")
-        changed = new.join(labels.select("vertex", F.col("label").alias("_old")), "vertex").where(
-            F.col("label") != F.col("_old")
-        )
-        labels = new
-        if changed.isEmpty():
-            return labels.select("vertex", F.col("label").alias("component"))
-    raise RuntimeError(f"labels did not settle within {max_rounds} rounds")
+    labels = component_labels(spark, edges.select("src", "dst"), hub_links)
+    found = vertices.distinct().join(labels, "vertex", "left")
+    return found.select("vertex", F.coalesce("component", "vertex").alias("component"))

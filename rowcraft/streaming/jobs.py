@@ -52,19 +52,15 @@ def item_count_updates(ratings: DataFrame) -> DataFrame:
     return ratings.groupBy("item_id").agg(F.count(F.lit(1)).alias("n"))
 
 
-def daily_item_count_updates(ratings: DataFrame, lateness: str = "91 days") -> DataFrame:
+def daily_item_count_updates(ratings: DataFrame) -> DataFrame:
     """Counts per movie and UTC day of rating.
 
-    The watermark trails the latest rating time by ``lateness``: rows up to 90
-    days late still land in their own day, and the state of older days is
-    dropped, so state stays bounded on an endless stream.
+    Every row counts, however late it arrives, so no day is ever closed.  The state
+    holds one row per movie and day, as the result does.
     """
-    agg = (
-        ratings.withWatermark("rated_at", lateness)
-        .groupBy("item_id", F.window("rated_at", "1 day").alias("_w"))
-        .agg(F.count(F.lit(1)).alias("n"), F.count("rating").alias("n_rated"))
+    return ratings.groupBy("item_id", utc_date(F.col("rated_at")).alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.count("rating").alias("n_rated")
     )
-    return agg.select("item_id", utc_date(F.col("_w.start")).alias("day"), "n", "n_rated")
 
 
 def rating_histogram_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
