@@ -131,6 +131,10 @@ def train_on(docs: DataFrame, sample: int = 4_000, **options) -> Network:
     # Only a piece of each text is sorted and sent to the driver.
     middle = F.expr(f"substring(text, greatest(1, cast((length(text) - {WINDOW}) / 2 as int)), {WINDOW})")
     rows = known.select(F.xxhash64("doc_id").alias("h"), "lang", middle.alias("text"))
+    # Every partition sends its first rows to the driver, so high hashes are left out before.
+    share = 4 * sample / max(docs.where("lang is not null").count(), 1)
+    if share < 1:
+        rows = rows.where(F.col("h") < int(2**64 * share) - 2**63)
     rows = rows.orderBy("h", "lang", "text").limit(sample).collect()
     if not rows:
         raise ValueError("no document has a text and a language to learn from")
