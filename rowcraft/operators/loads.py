@@ -7,11 +7,11 @@ Two patterns, both as plain DataFrame jobs writing parquet:
   The table is partitioned by load day.
 * Latest-rating merge: a table keyed by (user, movie) holding the newest rating
   (greatest rating time, ties to the greater rating) and the number of input
-  rows seen.  Each merge writes a new table version next to the set of load
-  days already merged; a load day already merged is skipped, so re-applying a
-  load changes nothing.  Per-key state is combined with ``max_by`` and ``sum``,
-  which are associative, so the final table does not depend on how the loads
-  were batched.
+  rows seen.  Each merge writes a new table version next to the ids of the
+  loads merged so far; a load whose id is among them is skipped, so re-applying
+  a load changes nothing, while a day may arrive in any number of loads.
+  Per-key state is combined with ``max`` and ``sum``, which are associative, so
+  the final table does not depend on how the rows were batched.
 """
 
 from __future__ import annotations
@@ -48,31 +48,23 @@ def append_deduplicated(spark: SparkSession, load: DataFrame, table: str) -> Non
     out.write.mode("append").partitionBy("load_date").parquet(table)
 
 
-def _best(rating, rated_at):
-    return F.struct(rated_at.alias("rated_at"), rating.alias("rating"))
+def merge_latest(spark: SparkSession, load: DataFrame, load_id: str, current: str | None, out: str) -> str:
+    """Merge a load into the version at ``current`` (None: empty) and return the newest version's path.
 
-
-def merge_latest(spark: SparkSession, load: DataFrame, current: str | None, out: str) -> None:
-    """Merge one batch of loads into the version at ``current`` (None: empty), writing ``out``.
-
-    ``out`` gets ``rows`` (user_id, item_id, rating, rated_at, n_rows) and
-    ``applied`` (the load days merged so far).
+    The new version at ``out`` has ``rows`` (user_id, item_id, rating, rated_at,
+    n_rows) and ``applied`` (the ids of the loads merged so far).  If ``load_id``
+    is among them already, nothing is written and ``current`` stays the newest.
     """
-    rows = load.where(F.col("rating").isNotNull()).select(*MERGE_KEY, "rating", "rated_at", "load_date")
+    ids = spark.createDataFrame([(load_id,)], "load_id string")
+    best = F.struct("rated_at", "rating").alias("best")
+    rows = load.where(F.col("rating").isNotNull()).select(*MERGE_KEY, best, F.lit(1).cast("long").alias("n_rows"))
     if current is not None:
         applied = spark.read.parquet(f"{current}/applied")
-        rows = rows.join(applied, "load_date", "left_anti")
-    fresh = rows.groupBy(*MERGE_KEY).agg(
-        F.max(_best(F.col("rating"), F.col("rated_at"))).alias("best"), F.count(F.lit(1)).alias("n_rows")
-    )
-    new_days = rows.select("load_date").distinct()
-    if current is not None:
-        old = spark.read.parquet(f"{current}/rows").select(
-            *MERGE_KEY, _best(F.col("rating"), F.col("rated_at")).alias("best"), "n_rows"
-        )
-        fresh = old.unionByName(fresh).groupBy(*MERGE_KEY).agg(F.max("best").alias("best"), F.sum("n_rows").alias("n_rows"))
-        new_days = new_days.unionByName(applied).distinct()
-    fresh.select(*MERGE_KEY, "best.rating", "best.rated_at", F.col("n_rows").cast("long").alias("n_rows")).write.parquet(
-        f"{out}/rows"
-    )
-    new_days.write.parquet(f"{out}/applied")
+        if not applied.where(F.col("load_id") == load_id).isEmpty():
+            return current
+        ids = ids.unionByName(applied).coalesce(1)  # one short row per load
+        rows = rows.unionByName(spark.read.parquet(f"{current}/rows").select(*MERGE_KEY, best, "n_rows"))
+    merged = rows.groupBy(*MERGE_KEY).agg(F.max("best").alias("best"), F.sum("n_rows").alias("n_rows"))
+    merged.select(*MERGE_KEY, "best.rating", "best.rated_at", "n_rows").write.parquet(f"{out}/rows")
+    ids.write.parquet(f"{out}/applied")
+    return out

@@ -22,21 +22,21 @@ SELECT user_id, item_id, rating, rated_at, min(load_date) AS load_date FROM rati
 """
 
 
-def latest_ratings_merge(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_ratings_merge(spark: SparkSession, data_dir: str, daily_from: str | None = None) -> DataFrame:
     """Build the table of each user's current rating per movie from the ratings loads.
 
-    The loads before the last load day are merged as one backfill batch, then
-    the last day is merged on top as a daily load would be; since the merge
-    does not depend on batching, this equals merging day by day.
+    Load days before ``daily_from`` (default: the newest) are merged as one
+    backfill, together with rows without a load day; every later day is a load
+    of its own.
     """
-    ratings = read_table(spark, data_dir, "ratings")
+    ratings, day = read_table(spark, data_dir, "ratings"), F.col("load_date")
     root = work_path(spark, "latest_ratings_merge")
-    last_day = ratings.agg(F.max("load_date")).first()[0]
-    if last_day is None:
-        return spark.createDataFrame([], "user_id long, item_id long, rating double, rated_at timestamp, n_rows long")
-    L.merge_latest(spark, ratings.where(F.col("load_date") < F.lit(last_day)), None, f"{root}/v=0")
-    L.merge_latest(spark, ratings.where(F.col("load_date") == F.lit(last_day)), f"{root}/v=0", f"{root}/v=1")
-    return spark.read.parquet(f"{root}/v=1/rows")
+    first = F.lit(daily_from or ratings.agg(F.max(day)).first()[0]).cast("date")
+    daily = F.coalesce(day >= first, F.lit(False))
+    newest = L.merge_latest(spark, ratings.where(~daily), "backfill", None, f"{root}/backfill")
+    for (d,) in ratings.where(daily).select(day).distinct().orderBy(day).collect():
+        newest = L.merge_latest(spark, ratings.where(day == F.lit(d)), str(d), newest, f"{root}/{d}")
+    return spark.read.parquet(f"{newest}/rows")
 
 
 LATEST_RATINGS_MERGE_SQL = """
