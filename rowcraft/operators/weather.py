@@ -70,33 +70,30 @@ def temperature_quantiles(weather: DataFrame, accuracy: int = 10000) -> DataFram
     return agg.select("station_id", "n", F.col("_q")[0].alias("p50"), F.col("_q")[1].alias("p90"))
 
 
-def quality_groups(weather: DataFrame) -> DataFrame:
-    """Distinct readings with their number of exact copies and their quarantine class.
+def quality_split(weather: DataFrame, run: int = 10_000) -> tuple[DataFrame, DataFrame]:
+    """(clean rows, quarantined rows with their ``reason``); together they are all rows.
 
-    A reading with a quality flag is 'flagged' (every copy); otherwise its first
-    copy is clean and the surplus copies are 'duplicate'.  Grouping copies is a
-    combinable count, so even a reading copied millions of times stays cheap.
+    A row with a quality flag is quarantined as 'quality_flag'.  Of equal rows
+    without one, the first is clean and the others are 'duplicate'.  Equal rows are
+    counted, not collected; the surplus ones are written in runs of at most ``run``
+    rows, which different tasks can take.
     """
-    return weather.groupBy(*weather.columns).agg(F.count(F.lit(1)).alias("n_copies"))
-
-
-def quality_split_tables(groups: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(clean rows, quarantined rows with reason and copy count) from ``quality_groups``."""
-    cols = [c for c in groups.columns if c != "n_copies"]
-    clean = groups.where(F.col("q_flag").isNull()).select(*cols)
-    flagged = groups.where(F.col("q_flag").isNotNull()).select(*cols, F.lit("quality_flag").alias("reason"), "n_copies")
-    dupes = groups.where(F.col("q_flag").isNull() & (F.col("n_copies") > 1)).select(
-        *cols, F.lit("duplicate").alias("reason"), (F.col("n_copies") - 1).alias("n_copies")
-    )
-    return clean, flagged.unionByName(dupes)
+    cols, unflagged = weather.columns, F.col("q_flag").isNull()
+    groups = weather.where(unflagged).groupBy(*cols).agg((F.count(F.lit(1)) - 1).alias("_more"))
+    flagged = weather.where(~unflagged).withColumn("reason", F.lit("quality_flag"))
+    first = F.explode(F.sequence(F.lit(1).cast("long"), F.col("_more"), F.lit(run).cast("long")))
+    runs = groups.where(F.col("_more") > 0).withColumn("_first", first).repartition(*cols, "_first")
+    last = F.least(F.col("_first") + (run - 1), F.col("_more"))
+    surplus = runs.withColumn("_n", F.explode(F.sequence("_first", last))).select(*cols, F.lit("duplicate").alias("reason"))
+    return groups.select(*cols), flagged.unionByName(surplus)
 
 
 def quality_counts(clean: DataFrame, quarantined: DataFrame) -> DataFrame:
     """[station_id, n_clean, n_flagged, n_duplicate] from the two split tables."""
     c = clean.groupBy("station_id").agg(F.count(F.lit(1)).alias("n_clean"))
     q = quarantined.groupBy("station_id").agg(
-        F.sum(F.when(F.col("reason") == "quality_flag", F.col("n_copies")).otherwise(0)).alias("n_flagged"),
-        F.sum(F.when(F.col("reason") == "duplicate", F.col("n_copies")).otherwise(0)).alias("n_duplicate"),
+        F.count_if(F.col("reason") == "quality_flag").alias("n_flagged"),
+        F.count_if(F.col("reason") == "duplicate").alias("n_duplicate"),
     )
     joined = c.join(q, "station_id", "full_outer")
     return joined.select(

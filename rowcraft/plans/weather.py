@@ -87,12 +87,9 @@ def station_temperature_quantiles(spark: SparkSession, data_dir: str) -> DataFra
 def readings_quality_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write clean and quarantined readings to two tables; count both per station.
 
-    Quarantined rows carry their reason ('quality_flag' or 'duplicate') and the
-    number of copies they stand for, so the tables stay compact however often a
-    reading was re-delivered.
+    Quarantined rows carry their reason: 'quality_flag' or 'duplicate'.
     """
-    groups = W.quality_groups(_readings(spark, data_dir))
-    clean, quarantined = W.quality_split_tables(groups)
+    clean, quarantined = W.quality_split(_readings(spark, data_dir))
     out = work_path(spark, "readings_quality_split")
     clean.write.parquet(f"{out}/clean")
     quarantined.write.parquet(f"{out}/quarantined")

@@ -1,5 +1,6 @@
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
 from rowcraft.operators import records as O
 from rowcraft.operators import weather as W
@@ -74,3 +75,12 @@ def test_quality_counts_add_up(spark, odd):
     got = rows_of_spark(WP.readings_quality_split(spark, odd))
     per_station = dict(rows_of_sql(odd, "SELECT station_id, count(*) FROM readings GROUP BY 1"))
     assert {s: a + b + c for s, a, b, c in got} == per_station
+
+
+def test_quality_split_keeps_every_row(spark, odd):
+    readings = spark.read.parquet(f"{odd}/readings.parquet")
+    readings = readings.unionByName(readings.limit(1).withColumn("_n", F.explode(F.sequence(F.lit(1), F.lit(25)))).drop("_n"))
+    clean, quarantined = W.quality_split(readings, run=10)
+    again = clean.unionByName(quarantined.drop("reason"))
+    assert again.exceptAll(readings).isEmpty() and readings.exceptAll(again).isEmpty()
+    assert clean.count() == clean.distinct().count()
