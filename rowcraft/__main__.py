@@ -1,20 +1,22 @@
 """Command line: run one job over a data folder and save or show its result.
 
-    spark-submit rowcraft/__main__.py <job> <data_dir> [--out PATH] [--anchor ID] [--user-id ID] [--k N]
-    python -m rowcraft <job> <data_dir> ...
+    spark-submit rowcraft/__main__.py <job> <data_dir> [--out PATH] [the job's own options]
+    python -m rowcraft degrees_of_separation <data_dir> --source 5306 --target 14 --max-depth 10
+    python -m rowcraft word_count_stream <data_dir> --root <folder with the stream's progress>
 
-The master and resources come from the launcher (spark-submit or the
-environment); nothing here picks them.  Jobs that need an anchor movie or a
-user run no query when the argument is missing.
+``<job> --help`` lists a job's options.  The master and resources come from the
+launcher (spark-submit or the environment); nothing here picks them.  Spark
+starts only if all options are valid and none that the job needs is missing.
 """
 
 from __future__ import annotations
 
 import argparse
+import inspect
 import sys
 
 from rowcraft.session import recommended_builder
-from rowcraft.plans import graph, loads, movies, records, recommend, similarity, text, weather
+from rowcraft.plans import graph, ingest, loads, movies, records, recommend, similarity, text, weather
 from rowcraft.streaming import jobs as streams
 
 JOBS = {
@@ -72,6 +74,9 @@ JOBS = {
     "recommendations_all_users": recommend.recommendations_all_users,
     "user_recommendations": recommend.user_recommendations,
     "similar_movies_by_factors": recommend.similar_movies_by_factors,
+    "ratings_from_text": ingest.ratings_from_text,
+    "catalog_from_text": ingest.catalog_from_text,
+    "similar_movies_from_text": ingest.similar_movies_from_text,
     "ratings_dedup_load": loads.ratings_dedup_load,
     "latest_ratings_merge": loads.latest_ratings_merge,
     "rating_histogram_stream": streams.rating_histogram_stream,
@@ -82,36 +87,37 @@ JOBS = {
     "most_rated_movies_stream": streams.most_rated_movies_stream,
 }
 
-NEEDS_ANCHOR = {"similar_movies", "similar_movies_same_genre", "similar_movies_by_factors"}
-NEEDS_USER = {"user_recommendations"}
+NEEDED = {"anchor", "user_id"}
+
+
+def parsed(argv: list[str] | None = None) -> tuple[str, list[str], dict[str, object], str | None]:
+    """(job, its input, its other arguments, output path) of a command line."""
+    parser = argparse.ArgumentParser(prog="rowcraft")
+    jobs = parser.add_subparsers(dest="job", required=True, metavar="job")
+    for name, job in JOBS.items():
+        own = jobs.add_parser(name, help=(inspect.getdoc(job) or "").split("\n")[0].replace("%", "%%"))
+        _, source, *options = inspect.signature(job).parameters.values()
+        own.add_argument("input", metavar=source.name, help="folder, file or URI to read")
+        own.add_argument("--out", help="write the result here as parquet instead of showing it")
+        for o in options:
+            needed = o.default is inspect.Parameter.empty or o.name in NEEDED
+            many = isinstance(o.default, tuple)
+            kind = {"type": type(o.default) if isinstance(o.default, (int, float)) else str, "nargs": "+" if many else None}
+            if isinstance(o.default, bool):
+                kind = {"action": argparse.BooleanOptionalAction}
+            elif o.name in NEEDED:
+                kind["type"] = int
+            own.add_argument("--" + o.name.replace("_", "-"), required=needed, default=argparse.SUPPRESS, **kind)
+    given = vars(parser.parse_args(argv))
+    return given.pop("job"), given.pop("input"), given, given.pop("out")
 
 
 def main(argv: list[str] | None = None) -> int:
-    p = argparse.ArgumentParser(prog="rowcraft")
-    p.add_argument("job", choices=sorted(JOBS))
-    p.add_argument("data_dir", help="folder (or URI) holding <table>.parquet inputs")
-    p.add_argument("--out", help="write the result here as parquet instead of showing it")
-    p.add_argument("--anchor", type=int)
-    p.add_argument("--user-id", type=int)
-    p.add_argument("--k", type=int)
-    a = p.parse_args(argv)
-    kwargs = {}
-    if a.job in NEEDS_ANCHOR:
-        if a.anchor is None:
-            print(f"{a.job} needs --anchor; no query was run", file=sys.stderr)
-            return 2
-        kwargs["anchor"] = a.anchor
-    if a.job in NEEDS_USER:
-        if a.user_id is None:
-            print(f"{a.job} needs --user-id; no query was run", file=sys.stderr)
-            return 2
-        kwargs["user_id"] = a.user_id
-    if a.k is not None:
-        kwargs["k"] = a.k
-    spark = recommended_builder(f"rowcraft-{a.job}").getOrCreate()
-    df = JOBS[a.job](spark, a.data_dir, **kwargs)
-    if a.out:
-        df.write.parquet(a.out)
+    job, source, options, out = parsed(argv)
+    spark = recommended_builder(f"rowcraft-{job}").getOrCreate()
+    df = JOBS[job](spark, source, **options)
+    if out:
+        df.write.parquet(out)
     else:
         df.show(50, truncate=False)
     return 0
