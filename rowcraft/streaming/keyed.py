@@ -15,6 +15,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
@@ -49,11 +50,11 @@ def upsert_writer(table: str):
 
 def run_available(
     aggregated: DataFrame, table: str, checkpoint: str, processing_time: str | None = None
-) -> None:
+) -> StreamingQuery:
     """Run an update-mode aggregate into the keyed table.
 
     Without ``processing_time`` it processes everything available now and
-    returns; with it the query keeps running until stopped elsewhere.
+    returns; with it the returned query keeps running until the caller stops it.
     """
     writer = (
         aggregated.writeStream.outputMode("update")
@@ -64,6 +65,7 @@ def run_available(
     query = writer.start()
     if not processing_time:
         query.awaitTermination()
+    return query
 
 
 def read_keyed(spark: SparkSession, table: str, keys: Sequence[str], schema: str) -> DataFrame:

@@ -5,6 +5,7 @@ import pytest
 
 from rowcraft.plans import movies, records, text, weather
 from rowcraft.streaming import jobs as S
+from rowcraft.streaming.keyed import read_keyed, run_available, stream_parquet
 from tests.oracle import assert_same, rows_of_spark, rows_of_sql
 
 CASES = [
@@ -41,3 +42,14 @@ def test_restart_neither_loses_nor_repeats(spark, odd):
     assert sorted(again, key=str) == sorted(want, key=str)
     once_more = rows_of_spark(S.rating_histogram_stream(spark, data_dir, root=root))
     assert sorted(once_more, key=str) == sorted(want, key=str)
+
+
+def test_caller_can_stop_a_running_stream(spark, odd):
+    root = tempfile.mkdtemp(prefix="stream-running-")
+    counts = S.rating_histogram_counts(stream_parquet(spark, f"{odd}/ratings.parquet"))
+    query = run_available(counts, f"{root}/table", f"{root}/checkpoint", processing_time="1 second")
+    assert query.isActive
+    query.processAllAvailable()
+    query.stop()
+    got = rows_of_spark(read_keyed(spark, f"{root}/table", ["rating"], "rating double, n long"))
+    assert sorted(got, key=str) == sorted(rows_of_sql(odd, "SELECT rating, count(*) FROM ratings GROUP BY 1"), key=str)
