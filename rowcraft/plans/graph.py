@@ -129,3 +129,33 @@ def connected_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vertex with the smallest vertex id of its undirected component."""
     lines = read_table(spark, data_dir, "graph_lines")
     return G.connected_components(spark, adjacency_edges(lines), adjacency_rows(lines))
+
+
+def bfs_paths_count(spark: SparkSession, data_dir: str, source: int = 5306, max_depth: int = 10) -> DataFrame:
+    """How many different shortest paths lead from ``source`` to each vertex within ``max_depth`` hops."""
+    return G.shortest_path_counts(spark, _edges(spark, data_dir), source, max_depth)
+
+
+def vertex_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Triangles around each vertex and how tightly its neighbours are linked."""
+    lines = read_table(spark, data_dir, "graph_lines")
+    return G.vertex_triangles(spark, adjacency_edges(lines), adjacency_rows(lines))
+
+
+VERTEX_TRIANGLES_SQL = f"""
+WITH {EDGES_CTE},
+vertices AS (SELECT CAST(t[1] AS BIGINT) AS vertex FROM toks UNION SELECT dst FROM edges),
+links AS (SELECT src AS v, dst AS w FROM edges WHERE src <> dst UNION SELECT dst, src FROM edges WHERE src <> dst),
+sizes AS (SELECT v AS vertex, count(*) AS n FROM links GROUP BY 1),
+closed AS (SELECT a.v AS vertex, count(*) AS n FROM links a JOIN links b ON a.v = b.v AND a.w < b.w
+           JOIN links c ON c.v = a.w AND c.w = b.w GROUP BY 1)
+SELECT vertex, coalesce(s.n, 0) AS n_neighbors, coalesce(c.n, 0) AS n_triangles,
+       CASE WHEN s.n > 1 THEN coalesce(c.n, 0) / (s.n * (s.n - 1) / 2) END AS clustering
+FROM vertices LEFT JOIN sizes s USING (vertex) LEFT JOIN closed c USING (vertex)
+"""
+
+
+def vertex_page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vertex's importance by the importance of those linking to it."""
+    lines = read_table(spark, data_dir, "graph_lines")
+    return G.page_rank(spark, adjacency_edges(lines), adjacency_rows(lines))

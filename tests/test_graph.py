@@ -1,3 +1,4 @@
+import numpy as np
 import pytest
 from pyspark.sql import Row
 
@@ -13,6 +14,7 @@ CASES = [
     (P.bfs_level_stats, P.BFS_LEVEL_STATS_SQL),
     (P.degrees_of_separation, P.DEGREES_OF_SEPARATION_SQL),
     (P.degrees_of_separation_batch, P.DEGREES_OF_SEPARATION_BATCH_SQL),
+    (P.vertex_triangles, P.VERTEX_TRIANGLES_SQL),
 ]
 
 
@@ -122,3 +124,56 @@ def test_components_hub_split_identical(spark, odd):
     plain = sorted(rows_of_spark(G.connected_components(spark, edges, heads)))
     split = sorted(rows_of_spark(G.connected_components(spark, edges, heads, hub_links=20)))
     assert plain == split
+
+
+def _parsed(data_dir):
+    edges = rows_of_sql(data_dir, f"WITH {P.EDGES_CTE} SELECT src, dst FROM edges")
+    heads = rows_of_sql(data_dir, f"WITH {P.EDGES_CTE} SELECT CAST(t[1] AS BIGINT) FROM toks")
+    return edges, {h for (h,) in heads} | {v for e in edges for v in e}
+
+
+def test_shortest_path_counts_match_a_plain_search(spark, sf001, odd):
+    for d in (sf001, odd):
+        edges = set(_parsed(d)[0])
+        want, level, depth = {5306: (0, 1)}, {5306: 1}, 0
+        while level and depth < 10:
+            depth, after = depth + 1, {}
+            for a, b in edges:
+                if a in level and b not in want:
+                    after[b] = after.get(b, 0) + level[a]
+            want |= {v: (depth, n) for v, n in after.items()}
+            level = after
+        plain = {v: (dist, int(n)) for v, dist, n in P.bfs_paths_count(spark, d).collect()}
+        assert plain == want and len(plain) > 1
+    lines = adjacency_edges(spark.read.parquet(f"{odd}/graph_lines.parquet"))
+    split = {v: (dist, int(n)) for v, dist, n in G.shortest_path_counts(spark, lines, 5306, hub_links=20).collect()}
+    assert split == want
+
+
+def test_page_ranks_match_the_linear_solution(spark, odd):
+    edges, vertices = _parsed(odd)
+    at = {v: i for i, v in enumerate(sorted(vertices))}
+    n, flow = len(at), np.zeros((len(at), len(at)))
+    for a, b in edges:
+        flow[at[b], at[a]] += 1
+    out = flow.sum(axis=0)
+    flow = np.where(out > 0, flow / np.maximum(out, 1), 1 / n)
+    exact = np.linalg.solve(np.eye(n) - 0.85 * flow, np.full(n, 0.15 / n))
+    got = {v: r for v, r in P.vertex_page_rank(spark, odd).collect()}
+    assert set(got) == vertices
+    assert max(abs(got[v] / exact[i] - 1) for v, i in at.items()) < 1e-3
+
+
+def test_triangles_of_hubs_and_blocks_are_the_same(spark, odd):
+    lines = spark.read.parquet(f"{odd}/graph_lines.parquet")
+    edges, heads = adjacency_edges(lines), adjacency_rows(lines)
+    split = sorted(rows_of_spark(G.vertex_triangles(spark, edges, heads, hub_links=20, block_rows=5)))
+    assert split == sorted(rows_of_spark(G.vertex_triangles(spark, edges, heads)))
+
+
+def test_links_are_stored_as_one_file_a_bucket(spark, tmp_path):
+    edges = _edges(spark, [f"{i} {i + 1} {i + 2}" for i in range(300)]).repartition(20)
+    with G.stored_links(spark, edges, f"{tmp_path}/links") as (links, hubs):
+        assert hubs is None and links.count() == 600
+    assert len(list((tmp_path / "links").glob("*.parquet"))) <= 8
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("rowcraft_links")]
