@@ -36,6 +36,7 @@ JOBS = {
     "word_counts_sorted": text.word_counts_sorted,
     "word_counts_by_book": text.word_counts_by_book,
     "top_words": text.top_words,
+    "book_keywords": text.book_keywords,
     "approx_top_words": text.approx_top_words,
     "approx_distinct_words": text.approx_distinct_words,
     "line_substring_counts": text.line_substring_counts,
@@ -48,6 +49,7 @@ JOBS = {
     "hotel_traveler_mix": records.hotel_traveler_mix,
     "hotel_score_by_traveler_type": records.hotel_score_by_traveler_type,
     "hotel_traveler_pair_counts": records.hotel_traveler_pair_counts,
+    "hotel_review_correlations": records.hotel_review_correlations,
     "max_temperature_by_station": weather.max_temperature_by_station,
     "max_precipitation_by_station": weather.max_precipitation_by_station,
     "station_temperature_extremes": weather.station_temperature_extremes,
@@ -58,6 +60,7 @@ JOBS = {
     "station_weekly_precipitation": weather.station_weekly_precipitation,
     "similar_movies": similarity.similar_movies,
     "similar_movies_same_genre": similarity.similar_movies_same_genre,
+    "similar_movies_by_genre_overlap": similarity.similar_movies_by_genre_overlap,
     "top_similar_movies_all": similarity.top_similar_movies_all,
     "item_jaccard_similarity": similarity.item_jaccard_similarity,
     "most_co_rated_pairs": similarity.most_co_rated_pairs,
@@ -67,9 +70,12 @@ JOBS = {
     "vertex_degrees": graph.vertex_degrees,
     "bfs_distances": graph.bfs_distances,
     "bfs_level_stats": graph.bfs_level_stats,
+    "bfs_paths_count": graph.bfs_paths_count,
     "degrees_of_separation": graph.degrees_of_separation,
     "degrees_of_separation_batch": graph.degrees_of_separation_batch,
     "connected_components": graph.connected_components,
+    "vertex_triangles": graph.vertex_triangles,
+    "vertex_page_rank": graph.vertex_page_rank,
     "als_model_factors": recommend.als_model_factors,
     "recommendations_all_users": recommend.recommendations_all_users,
     "user_recommendations": recommend.user_recommendations,

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+from itertools import combinations
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -85,3 +88,50 @@ def score_by_hotel_and_type(reviews: DataFrame) -> DataFrame:
 def count_by_pair(df: DataFrame, col_a: str, col_b: str) -> DataFrame:
     """[col_a, col_b, count]: rows per observed pair of values."""
     return df.groupBy(col_a, col_b).agg(F.count(F.lit(1)).alias("count"))
+
+
+def pair_correlations(rows: DataFrame, measures: Sequence[str]) -> DataFrame:
+    """[measure_a, measure_b, n, pearson, spearman] of each pair of numeric columns, named in alphabetical order.
+
+    A row counts for a pair if both values are numbers.  Equal values share their
+    mean rank.  Both coefficients are NULL if a measure has fewer than two
+    different values.  Rows are first counted per pair of values, so ranking and
+    all later steps grow with the different values, not with the rows.
+    """
+    pairs = list(combinations(sorted(measures), 2))
+    key = ["measure_a", "measure_b"]
+    sides = [F.struct(F.lit(a).alias(key[0]), F.lit(b).alias(key[1]), F.col(a).alias("a"), F.col(b).alias("b")) for a, b in pairs]
+    numbers = rows.select(*[F.nanvl(F.col(m).cast("double"), F.lit(None)).alias(m) for m in measures])
+    both = numbers.select(F.inline(F.array(*sides))).where(F.col("a").isNotNull() & F.col("b").isNotNull())
+    counted = both.groupBy(*key, "a", "b").agg(F.count(F.lit(1)).alias("w"))
+    for side in ("a", "b"):
+        below = Window.partitionBy(*key).orderBy(side).rowsBetween(Window.unboundedPreceding, -1)
+        ranks = counted.groupBy(*key, side).agg(F.sum("w").alias("_n"))
+        rank = F.coalesce(F.sum("_n").over(below), F.lit(0)) + (F.col("_n") + 1) / 2
+        counted = counted.join(ranks.select(*key, side, rank.alias(f"rank_{side}")), [*key, side])
+    w = F.col("w")
+    columns = ["a", "b", "rank_a", "rank_b"]
+    means = counted.groupBy(*key).agg(F.sum(w).alias("n"), *[(F.sum(w * F.col(c)) / F.sum(w)).alias(f"mean_{c}") for c in columns])
+    off = {c: F.col(c) - F.col(f"mean_{c}") for c in columns}
+
+    def coefficient(a: str, b: str) -> Column:
+        spread = F.sqrt(F.sum(w * off[a] * off[a])) * F.sqrt(F.sum(w * off[b] * off[b]))
+        differ = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
+        return F.when(differ, F.sum(w * off[a] * off[b]) / spread)
+
+    found = counted.join(means, key).groupBy(*key).agg(
+        F.max("n").alias("n"), coefficient("a", "b").alias("pearson"), coefficient("rank_a", "rank_b").alias("spearman")
+    )
+    named = rows.sparkSession.createDataFrame(pairs, "measure_a string, measure_b string")
+    return named.join(found, key, "left").select(*key, F.coalesce("n", F.lit(0)).alias("n"), "pearson", "spearman")
+
+
+# The numeric columns of a hotel review; the stars are text with a decimal comma.
+REVIEW_MEASURES = ["helpful_votes", "hotel_stars", "member_years", "nr_hotel_reviews", "nr_reviews", "nr_rooms", "score"]
+
+
+def review_correlations(reviews: DataFrame) -> DataFrame:
+    """``pair_correlations`` of all review measures, each review id once."""
+    stars = F.regexp_replace("hotel_stars", ",", ".").try_cast("double").alias("hotel_stars")
+    values = reviews.select("review_id", *[stars if m == "hotel_stars" else m for m in REVIEW_MEASURES])
+    return pair_correlations(values.groupBy("review_id").agg(*[F.max(m).alias(m) for m in REVIEW_MEASURES]), REVIEW_MEASURES)

@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rowcraft.functions.tokens import space_tokens, word_tokens
-from rowcraft.operators.ranking import number_rows, top_k
+from rowcraft.operators.ranking import number_rows, top_k, top_k_per_group
+from rowcraft.operators.skew import look_up
+from rowcraft.session import work_path
 
 
 def tokenize(lines: DataFrame, mode: str = "word", keep_empty: bool = True, line_col: str = "line") -> DataFrame:
@@ -85,3 +87,23 @@ def count_lines_containing(lines: DataFrame, needles: Sequence[str] = ("a", "e")
     one_row = lines.agg(*aggs)
     pairs = F.array(*[F.struct(F.lit(n).alias("needle"), F.col(f"_n{i}").alias("n_lines")) for i, n in enumerate(needles)])
     return one_row.select(F.inline(pairs))
+
+
+def keywords_by_key(lines: DataFrame, key: str, k: int = 10, hot_rows: int = 1_000_000) -> DataFrame:
+    """[key, rank, word, score, n, n_keys]: the k words that set each key (such as a book) apart from the others.
+
+    A word's score is its number of occurrences times ln((N + 1) / (n_keys + 1)),
+    rounded to 6 places; N keys have words and n_keys of them have this one.  Equal
+    scores are ranked by occurrences, then by word.  The counts per key and word
+    are written once, since totals, scores and the number of keys all come from them.
+    """
+    spark, path = lines.sparkSession, work_path(lines.sparkSession, "keywords")
+    tokenize(lines.select(key, "line"), keep_empty=False).groupBy(key, "word").agg(F.count(F.lit(1)).alias("n")).write.parquet(path)
+    counts = spark.read.parquet(path)
+    n_rows, total = counts.agg(F.count(F.lit(1)), F.countDistinct(key)).first()
+    spread = counts.groupBy("word").agg(F.count(F.lit(1)).alias("n_keys"))
+    found = look_up(counts, spread, "word", F.col(key), hot_rows, n_rows, "inner")
+    score = F.round(F.col("n") * F.log(F.lit(total + 1.0) / (F.col("n_keys") + 1)), 6)
+    order = [F.desc("score"), F.desc("n"), F.asc("word")]
+    best = top_k_per_group(found.withColumn("score", score), [key], order, k, F.col("word"))
+    return best.select(key, "rank", "word", "score", "n", "n_keys")

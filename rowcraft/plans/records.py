@@ -127,3 +127,25 @@ HOTEL_TRAVELER_PAIR_COUNTS_SQL = """
 SELECT hotel_name AS "Hotel name", traveler_type AS "Traveler type", CAST(count(*) AS VARCHAR) AS "count"
 FROM hotel_reviews GROUP BY 1, 2
 """
+
+
+def hotel_review_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How strongly each two numeric measures of hotel reviews move together, by value and by rank."""
+    return O.review_correlations(read_table(spark, data_dir, "hotel_reviews"))
+
+
+HOTEL_REVIEW_CORRELATIONS_SQL = """
+WITH once AS (SELECT DISTINCT review_id, helpful_votes::DOUBLE AS helpful_votes,
+                     TRY_CAST(replace(hotel_stars, ',', '.') AS DOUBLE) AS hotel_stars, member_years::DOUBLE AS member_years,
+                     nr_hotel_reviews::DOUBLE AS nr_hotel_reviews, nr_reviews::DOUBLE AS nr_reviews,
+                     nr_rooms::DOUBLE AS nr_rooms, score::DOUBLE AS score FROM hotel_reviews),
+long AS (UNPIVOT once ON helpful_votes, hotel_stars, member_years, nr_hotel_reviews, nr_reviews, nr_rooms, score
+         INTO NAME measure VALUE v),
+paired AS (SELECT a.measure AS measure_a, b.measure AS measure_b, a.v AS x, b.v AS y
+         FROM long a JOIN long b ON a.review_id = b.review_id AND a.measure < b.measure),
+ranked AS (SELECT *, rank() OVER (PARTITION BY measure_a, measure_b ORDER BY x)
+                     + (count(*) OVER (PARTITION BY measure_a, measure_b, x) - 1) / 2 AS rx,
+                  rank() OVER (PARTITION BY measure_a, measure_b ORDER BY y)
+                     + (count(*) OVER (PARTITION BY measure_a, measure_b, y) - 1) / 2 AS ry FROM paired)
+SELECT measure_a, measure_b, count(*) AS n, corr(x, y) AS pearson, corr(rx, ry) AS spearman FROM ranked GROUP BY 1, 2
+"""

@@ -102,3 +102,19 @@ SELECT 'a' AS needle, count(*) FILTER (WHERE contains(line, 'a')) AS n_lines FRO
 UNION ALL
 SELECT 'e', count(*) FILTER (WHERE contains(line, 'e')) FROM book_lines
 """
+
+
+def book_keywords(spark: SparkSession, data_dir: str, k: int = 10) -> DataFrame:
+    """The k words that set each book apart from the others."""
+    return T.keywords_by_key(_lines(spark, data_dir), "book_id", k).withColumnRenamed("n_keys", "n_books")
+
+
+BOOK_KEYWORDS_SQL = f"""
+WITH c AS (SELECT book_id, word, count(*) AS n FROM (SELECT book_id, unnest({WORD_TOKENS_SQL}) AS word FROM book_lines)
+           WHERE word <> '' GROUP BY 1, 2),
+scored AS (SELECT *, count(*) OVER (PARTITION BY word) AS n_books, (SELECT count(DISTINCT book_id) FROM c) AS total FROM c),
+ranked AS (SELECT *, round(n * ln((total + 1) / (n_books + 1)), 6) AS score FROM scored)
+SELECT book_id, CAST(row_number() OVER (PARTITION BY book_id ORDER BY score DESC, n DESC, word) AS INTEGER) AS rank,
+       word, score, n, n_books FROM ranked
+QUALIFY rank <= 10
+"""

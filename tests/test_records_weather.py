@@ -18,6 +18,7 @@ CASES = [
     (P.hotel_traveler_mix, P.HOTEL_TRAVELER_MIX_SQL, False),
     (P.hotel_score_by_traveler_type, P.HOTEL_SCORE_BY_TRAVELER_TYPE_SQL, False),
     (P.hotel_traveler_pair_counts, P.HOTEL_TRAVELER_PAIR_COUNTS_SQL, False),
+    (P.hotel_review_correlations, P.HOTEL_REVIEW_CORRELATIONS_SQL, False),
     (WP.max_temperature_by_station, WP.MAX_TEMPERATURE_BY_STATION_SQL, True),
     (WP.max_precipitation_by_station, WP.MAX_PRECIPITATION_BY_STATION_SQL, True),
     (WP.station_temperature_extremes, WP.STATION_TEMPERATURE_EXTREMES_SQL, False),
@@ -84,3 +85,11 @@ def test_quality_split_keeps_every_row(spark, odd):
     again = clean.unionByName(quarantined.drop("reason"))
     assert again.exceptAll(readings).isEmpty() and readings.exceptAll(again).isEmpty()
     assert clean.count() == clean.distinct().count()
+
+
+def test_correlations_of_constant_or_missing_measures_are_null(spark):
+    rows = [(1.0, 5.0, None), (2.0, 5.0, float("nan")), (4.0, 5.0, 1.0)]
+    df = spark.createDataFrame(rows, "b double, a double, c double")
+    got = sorted(rows_of_spark(O.pair_correlations(df, ["b", "a", "c"])))
+    assert got == [("a", "b", 3, None, None), ("a", "c", 1, None, None), ("b", "c", 1, None, None)]
+    assert [r[2] for r in rows_of_spark(O.pair_correlations(df.limit(0), ["b", "a", "c"]))] == [0, 0, 0]

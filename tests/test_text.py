@@ -10,6 +10,7 @@ CASES = [
     (P.word_counts_normalized, P.WORD_COUNTS_NORMALIZED_SQL, False),
     (P.word_counts_by_book, P.WORD_COUNTS_BY_BOOK_SQL, False),
     (P.word_counts_sorted, P.WORD_COUNTS_SORTED_SQL, True),
+    (P.book_keywords, P.BOOK_KEYWORDS_SQL, False),
     (P.top_words, P.TOP_WORDS_SQL, True),
     (P.line_substring_counts, P.LINE_SUBSTRING_COUNTS_SQL, False),
 ]
