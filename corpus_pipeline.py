@@ -27,16 +27,25 @@ from rowcraft.session import recommended_builder, work_path
 from rowcraft.sources.tables import read_table
 
 REJECTED_FROM = 0.5
+# Texts are handed to Python in batches of about this size, as 10,000 rows of text can fill an executor.
+BATCH_BYTES = 4 << 20
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Set the session's size of Arrow batches to ``BATCH_BYTES``; results do not depend on it."""
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose toxicity score is below ``REJECTED_FROM``; null and empty texts stay."""
+    limit_batches(spark)
     model = toxicity.fit_on(docs, read_table(spark, data_dir, "labels"))
     return docs.where(toxicity.toxicity_score(F.col("text"), model) < REJECTED_FROM)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """One document of each group that SimHash links: the one with the smallest doc_id."""
+    limit_batches(spark)
     groups = simhash.near_duplicate_groups(spark, docs, shingle=4, max_bits=4)
     extra = groups.where(F.col("doc_id") != F.col("component")).select("doc_id")
     return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
@@ -44,6 +53,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """All documents, with ``[secret]`` in place of each secret and ``n_chars`` to match."""
+    limit_batches(spark)
     found = docs.withColumn("_secret_spans", secrets.secret_spans(F.col("text")))
     masked = found.withColumn("text", secrets.redacted(F.col("text"), F.col("_secret_spans")))
     changed = F.when(F.size("_secret_spans") > 0, F.length("text").cast("long")).otherwise(F.col("n_chars"))
@@ -52,11 +62,13 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The mix of all sources with weights 1, 2, 3: a row for each repeat of a document, with the words taken."""
+    limit_batches(spark)
     return mixing.mixed_texts(docs, mixing.mixed(spark, docs, weights=(1, 2, 3)))
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """[doc_id, lang, source, ids, n_tokens, exact]: token ids, and whether they decode to the very text."""
+    limit_batches(spark)
     ranks = bpe.read_ranks(spark, os.path.join(os.environ["TOKENIZER_DIR"], TOKENIZER_FILE))
     both = bpe.round_trip(docs.select("doc_id", "lang", "source", "text"), ranks)
     same = F.col("decoded") == F.coalesce("text", F.lit("")).cast("binary")
