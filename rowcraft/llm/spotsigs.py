@@ -2,8 +2,10 @@
 
 Common words such as "the" or "und" stand in running prose but rarely in menus and
 link lists.  Each of them is an anchor.  The next content words after it, with
-common words skipped, form a chain, and the hash of a chain is a signature.  A
-document's fingerprint is the set of its signatures.  Two fingerprints are
+common words skipped, form a chain, and the hash of a chain is a signature.  The
+chains that begin at each content word are signatures too, so that lists and tables
+have some; a chain after an anchor thus counts twice.  A document's fingerprint is
+the set of its signatures.  Two fingerprints are
 compared by the Jaccard index of their sets.  Sets are first put into classes by
 length, so that sets from classes too far apart are known to differ without
 looking at them.
@@ -25,8 +27,6 @@ COMMON = (
     "el los las y del que se por con una su para al lo como más pero sus esta o",
 )
 ANCHOR = "\u0001"
-# Texts with fewer signatures, such as lists and tables, also get one for every pair of neighbouring content words.
-FEW = 8
 
 
 def once(value: Column, use: Callable[[Column], Column]) -> Column:
@@ -37,10 +37,9 @@ def once(value: Column, use: Callable[[Column], Column]) -> Column:
 def signatures(text: Column, chain: int = 2) -> Column:
     """array<int>: the sorted distinct signatures of a text, at least one.
 
-    Case and punctuation do not matter.  A text with fewer than ``FEW`` signatures
-    also gets the chains that begin at each of its content words; if there are
-    none either, the hash of the whole text is its signature.  So an edit that takes
-    a text across ``FEW`` makes it look less like itself.  A null text counts as
+    Case and punctuation do not matter.  All texts follow one rule, so a small edit
+    changes few signatures.  Only a text with fewer than ``chain`` content words has
+    no chain; the hash of the whole text is its signature.  A null text counts as
     empty.
     """
     words = "|".join(sorted({w for line in COMMON for w in line.split()}))
@@ -51,9 +50,13 @@ def signatures(text: Column, chain: int = 2) -> Column:
     follow = f"(?=({word}{f'{skip}++{word}' * (chain - 1)}))"
     after_anchors = F.regexp_extract_all(marked, F.lit(f"{ANCHOR}{skip}*+{follow}"), F.lit(1))
     at_each_word = F.regexp_extract_all(marked, F.lit(f"(?<= ){follow}"), F.lit(1))
-    chains = once(after_anchors, lambda c: F.when(F.array_size(c) >= FEW, c).otherwise(F.concat(c, at_each_word)))
     number = lambda c: F.shiftright(F.xxhash64(c), 32).cast("int")
-    found = F.array_sort(F.array_distinct(F.transform(chains, lambda c: number(F.translate(c, f" {ANCHOR}", "")))))
+    plain = lambda c: F.translate(c, f" {ANCHOR}", "")
+    chains = F.concat(
+        F.transform(after_anchors, lambda c: number(F.concat(F.lit(ANCHOR), plain(c)))),
+        F.transform(at_each_word, lambda c: number(plain(c))),
+    )
+    found = F.array_sort(F.array_distinct(chains))
     return once(found, lambda s: F.when(F.array_size(s) > 0, s).otherwise(F.array(number(text))))
 
 

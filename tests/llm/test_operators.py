@@ -144,6 +144,14 @@ def test_signatures_tell_edits_from_other_texts(spark):
     assert all(edit > 0.9 and other < 0.1 for edit, other in near)
 
 
+def test_texts_with_few_anchors_stay_like_their_longer_copies(spark):
+    words = [f"w{i}" for i in range(60)]
+    prose = lambda anchors: " ".join(f"the {w}" if i < anchors else w for i, w in enumerate(words))
+    sets = spark.createDataFrame([(prose(n), prose(n + 1)) for n in range(12)], "own string, edit string")
+    near = sets.select(spotsigs.likeness(spotsigs.signatures(F.col("own")), spotsigs.signatures(F.col("edit")))).collect()
+    assert all(likeness > 0.9 for (likeness,) in near)
+
+
 def test_embedding_links_equal_brute_force(spark):
     rng = np.random.default_rng(4)
     base = rng.normal(size=(30, 16))
