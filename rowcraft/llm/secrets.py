@@ -6,7 +6,9 @@ like ``credential`` or ``bearer`` is a candidate.  A zstandard compressor that
 is primed with a dictionary of common identifiers compresses the text around
 the candidate with and without it; the difference is what the candidate adds.
 Words, paths and identifiers that code repeats add little.  A candidate that
-adds many bytes for its length is random, and is reported.
+adds many bytes for its length is random, and is reported.  What follows a reported
+string directly, after a line break or a dot, is measured too, as keys and signed
+tokens are written in several pieces.
 """
 
 from __future__ import annotations
@@ -27,6 +29,8 @@ KINDS = ("assign", "access", "hex", "novel")
 
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])(?=[A-Za-z+/_=-]{0,40}[0-9])[A-Za-z0-9+/_=-]{20,}", re.A)
 SENSITIVE = re.compile(r"password|passwd|passphrase|pwd|secret|token|api.?key|private|credential|bearer|authoriz|signature", re.I | re.A)
+# The next piece of a secret; the last line of a key block may be short.
+MORE = re.compile(r"(?:\.|\\r\\n|\\n|[ \t]*\r?\n[ \t]*)(?:([A-Za-z0-9+/_=-]{20,})|([A-Za-z0-9+/=]+)(?=(?:\\[rn]|\s)*-----END ))", re.A)
 # Identifiers and values that configuration files and code share.
 IDENTIFIERS = b"""
 password passwd passphrase secret token apikey api_key access_key secret_key private_key public_key client_id
@@ -64,13 +68,27 @@ def base_spans(text: str) -> list[tuple[int, int, int]]:
 def novel_spans(
     text: str, known: list[tuple[int, int, int]], novelty: Novelty, least: float = 0.6, around: int = 200, near: int = 48
 ) -> Iterator[tuple[int, int, int]]:
-    """Candidates outside ``known`` spans that add at least ``least`` compressed bytes for each of their bytes."""
+    """Candidates outside ``known`` spans that add at least ``least`` compressed bytes for each of their bytes.
+
+    A candidate needs a sensitive word within ``near`` characters before it, or a secret that it continues.
+    """
+    done = 0
     for m in CANDIDATE.finditer(text):
         a, b = m.span()
-        if not SENSITIVE.search(text, max(0, a - near), a) or any(s < b and a < e for s, _, e in known):
+        if a < done or not SENSITIVE.search(text, max(0, a - near), a):
             continue
-        if novelty(text[max(0, a - around) : a], m[0], text[b : b + around]) >= least:
-            yield a, 3, b
+        closing = False
+        while True:
+            if not any(s < b and a < e for s, _, e in known):
+                if not closing and novelty(text[max(0, a - around) : a], text[a:b], text[b : b + around]) < least:
+                    break
+                yield a, 3, b
+            done = b
+            more = MORE.match(text, b)
+            if not more:
+                break
+            closing = more[1] is None
+            a, b = more.span(2 if closing else 1)
 
 
 def secret_spans(text: Column) -> Column:

@@ -124,6 +124,22 @@ def test_secrets_are_found_and_masked(spark):
     assert [r.m for r in got][3:7] == ["plain text", None, "", "bearer [secret]"]
 
 
+def test_secrets_in_several_pieces_are_masked_whole(spark):
+    # An invented key block and signed token; neither was ever valid.
+    rng = random.Random(12)
+    piece = lambda n: base64.b64encode(rng.randbytes(n)).decode().replace("/", "_").replace("+", "-").rstrip("=")
+    lines = [base64.b64encode(rng.randbytes(48)).decode() for _ in range(25)] + ["q8Zr5A=="]
+    key = "-----BEGIN PRIVATE KEY-----\n{}\n-----END PRIVATE KEY-----\nplain words follow"
+    token = "Authorization: Bearer {} and more"
+    rows = [key.format("\n".join(lines)), key.format("\r\n".join(lines)), key.format("\\n".join(lines)),
+            token.format(".".join([piece(60), piece(150), piece(32)]))]
+    df = spark.createDataFrame([(t,) for t in rows], "text string")
+    got = [r[0] for r in df.select(secrets.redacted(F.col("text"), secrets.secret_spans(F.col("text")))).collect()]
+    marks = ["[secret]"] * len(lines)
+    assert got == [key.format("\n".join(marks)), key.format("\r\n".join(marks)), key.format("\\n".join(marks)),
+                   token.format("[secret].[secret].[secret]")]
+
+
 def test_url_rules_equal_direct_matching(spark):
     rules = [("com", "/", "allow"), ("b.com", "/x/", "block"), ("net", "/", "block")]
     links = ["http://a.b.com/x/1?q", "http://B.com/y", "https://net/", "http://xnet/", "http://b.com", None, "", "b.com/x/", "x://y.net/#f"]
