@@ -37,10 +37,15 @@ def limit_batches(spark: SparkSession) -> None:
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents whose toxicity score is below ``REJECTED_FROM``; null and empty texts stay."""
+    """Documents whose toxicity score is below ``REJECTED_FROM``; texts without words, null ones included, stay.
+
+    All documents stay if the labels teach no word's weight, as then nothing tells one text from another.
+    """
     limit_batches(spark)
     model = toxicity.fit_on(docs, read_table(spark, data_dir, "labels"))
-    return docs.where(toxicity.toxicity_score(F.col("text"), model) < REJECTED_FROM)
+    if not len(model.slots):
+        return docs
+    return docs.where(~toxicity.has_words(F.col("text")) | (toxicity.toxicity_score(F.col("text"), model) < REJECTED_FROM))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -115,6 +115,11 @@ def fit_on(docs: DataFrame, labels: DataFrame, sample: int = 12_000, **options)
     return fit([r.text for r in rows], [int(r.toxic != 0) for r in rows], **options)
 
 
+def has_words(text: Column) -> Column:
+    """Whether a text has anything that the model can judge; false for null."""
+    return F.coalesce(text.rlike(r"[0-9A-Za-z]|[^\x00-\x7F]"), F.lit(False))
+
+
 def toxicity_score(text: Column, weights: Weights) -> Column:
     """Probability (0 to 1) that a text is toxic; null and empty texts get the model's bias."""
     words = None
