@@ -1,7 +1,7 @@
 """Prepare a text corpus for training: five stages over the ``documents`` table.
 
 1. Documents that the toxicity model rejects go.
-2. Of each group of near duplicates the document with the smallest id stays.
+2. Of each group of near duplicates one row stays, one with the smallest id.
 3. Secrets in the texts are replaced by a mark.
 4. The sources are mixed to their target weights; a document may repeat or lose passages.
 5. The texts become token ids, which are decoded again to prove that nothing was lost.
@@ -36,6 +36,13 @@ def limit_batches(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
 
 
+def with_row_keys(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """``docs`` with a number ``_row`` for each row, stored so that it never changes; ids may repeat or be null."""
+    path = work_path(spark, "corpus-rows")
+    docs.withColumn("_row", F.monotonically_increasing_id()).write.parquet(path)
+    return spark.read.parquet(path)
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Documents whose toxicity score is below ``REJECTED_FROM``; texts without words, null ones included, stay.
 
@@ -49,11 +56,14 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """One document of each group that SimHash links: the one with the smallest doc_id."""
+    """One row of each group that SimHash links: one with the smallest doc_id, null ids last."""
     limit_batches(spark)
-    groups = simhash.near_duplicate_groups(spark, docs, shingle=4, max_bits=4)
-    extra = groups.where(F.col("doc_id") != F.col("component")).select("doc_id")
-    return docs.join(extra, "doc_id", "left_anti").select(*docs.columns)
+    keyed = with_row_keys(spark, docs)
+    groups = simhash.near_duplicate_groups(spark, keyed.select(F.col("_row").alias("doc_id"), "text"), shingle=4, max_bits=4)
+    named = groups.select(F.col("doc_id").alias("_row"), "component").join(keyed.select("_row", "doc_id"), "_row")
+    first = F.min(F.struct(F.col("doc_id").isNull(), "doc_id", "_row"))
+    kept = named.groupBy("component").agg(first.alias("_first")).select("_first._row")
+    return keyed.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -68,7 +78,9 @@ def mask_secrets(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFra
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The mix of all sources with weights 1, 2, 3: a row for each repeat of a document, with the words taken."""
     limit_batches(spark)
-    return mixing.mixed_texts(docs, mixing.mixed(spark, docs, weights=(1, 2, 3)))
+    keyed = with_row_keys(spark, docs)
+    mix = mixing.mixed(spark, keyed, weights=(1, 2, 3), key="_row")
+    return mixing.mixed_texts(keyed, mix, "_row").select(*docs.columns)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -95,6 +95,7 @@ def mixed(
     block: int = 128,
     shard: int = 8_192,
     seed: int = 11,
+    key: str | None = None,
 ) -> DataFrame:
     """[doc_id, source, size, source_size, target, pieces]: what the mix takes of every document.
 
@@ -102,11 +103,13 @@ def mixed(
     from 0, end exclusive) are taken ``times`` times, 0 to 3.  ``size`` counts
     the words of ``text``; texts without words, null ones included, have no
     pieces.  The same rows give the same mix.  ``docs`` needs ``doc_id``,
-    ``text`` and ``source``; repeated ids are separate documents.
+    ``text`` and ``source``; rows with repeated or null ids are separate documents.
+    ``key`` names a column of whole numbers that tells rows apart; the result keeps it.
     """
     path = work_path(spark, "mixing")
     size = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    docs.select("doc_id", "source", size.alias("size")).write.parquet(f"{path}/sizes")
+    row = F.col(key) if key else F.monotonically_increasing_id()
+    docs.select("doc_id", "source", size.alias("size"), row.alias("_row")).write.parquet(f"{path}/sizes")
     sizes = spark.read.parquet(f"{path}/sizes")
     sources = source_targets(sizes, weights)
     kinds = "sid int, source string, source_size long, target double"
@@ -120,7 +123,7 @@ def mixed(
     before = Window.partitionBy("sid").orderBy("_group").rowsBetween(Window.unboundedPreceding, -1)
     first = named.groupBy("sid", "_group").agg(F.sum("size").alias("_n"))
     first = first.select("sid", "_group", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_first"))
-    within = Window.partitionBy("sid", "_group").orderBy("doc_id", "size").rowsBetween(Window.unboundedPreceding, 0)
+    within = Window.partitionBy("sid", "_group").orderBy("doc_id", "size", "_row").rowsBetween(Window.unboundedPreceding, 0)
     placed = named.withColumn("_end", F.sum("size").over(within)).join(first, ["sid", "_group"])
     placed = placed.withColumn("_at", F.col("_first") + F.col("_end") - F.col("size"))
     last = F.floor((F.col("_at") + F.greatest("size", F.lit(1)) - 1) / block)
@@ -131,9 +134,10 @@ def mixed(
     end = F.least((F.col("block") + 1) * block - F.col("_at"), F.col("size"))
     piece = F.struct(start.alias("start"), end.alias("end"), F.coalesce("times", F.lit(0)).cast("int").alias("times"))
     met = cut.join(taken, ["sid", "block"], "left").withColumn("piece", F.when(F.col("size") > 0, piece))
-    whole = met.groupBy("doc_id", "source", "size", "source_size", "target", "_at", "sid")
+    whole = met.groupBy("doc_id", "source", "size", "source_size", "target", "_row")
     # A document's blocks are as many as its own length allows; null pieces of empty documents are left out.
-    return whole.agg(F.array_sort(F.collect_list("piece")).alias("pieces")).drop("_at", "sid")
+    pieces = whole.agg(F.array_sort(F.collect_list("piece")).alias("pieces"))
+    return pieces.withColumnRenamed("_row", key) if key else pieces.drop("_row")
 
 
 def block_counts(spark: SparkSession, sources: pd.DataFrame, block: int, shard: int, seed: int) -> DataFrame:
@@ -168,15 +172,15 @@ def words_taken() -> Column:
     return F.aggregate("pieces", F.lit(0).cast("long"), each)
 
 
-def mixed_texts(docs: DataFrame, mix: DataFrame) -> DataFrame:
+def mixed_texts(docs: DataFrame, mix: DataFrame, key: str = "doc_id") -> DataFrame:
     """The mix as documents: for each repeat of a document a row with the words taken that time.
 
     All columns of ``docs`` stay; ``n_chars``, if there, follows the new text.
-    ``doc_id`` must be unique.  Text between taken words stays as it was; where
+    ``key`` must be unique and never null in both tables.  Text between taken words stays as it was; where
     words are left out, a newline stands.
     """
     has_chars, fields = "n_chars" in docs.columns, docs.schema.fields
-    wanted = mix.where(F.exists("pieces", lambda p: p["times"] > 0)).select("doc_id", F.col("pieces").alias("_pieces"))
+    wanted = mix.where(F.exists("pieces", lambda p: p["times"] > 0)).select(key, F.col("pieces").alias("_pieces"))
     word = re.compile(WORD)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -201,4 +205,4 @@ def mixed_texts(docs: DataFrame, mix: DataFrame) -> DataFrame:
                 out = out.set_column(at, "n_chars", pa.array(map(len, texts), out.schema.field(at).type))
             yield out
 
-    return docs.join(wanted, "doc_id").select(*docs.columns, "_pieces").mapInArrow(run, StructType(fields))
+    return docs.join(wanted, key).select(*docs.columns, "_pieces").mapInArrow(run, StructType(fields))

@@ -31,3 +31,16 @@ def test_texts_without_words_stay_whatever_the_bias(spark, tmp_path):
     labels.write.parquet(f"{tmp_path}/labels.parquet")
     kept = {r.doc_id for r in corpus_pipeline.drop_toxic(spark, docs, str(tmp_path)).collect()}
     assert {900, 901, 902} <= kept and not kept & {i for i in range(300) if i % 5}
+
+
+def test_one_row_of_each_group_stays_with_repeated_and_null_ids(spark):
+    rows = [(5, _text(1), "a")] * 3 + [(4, _text(1), "a"), (None, _text(1), "b"), (None, _text(2), "a"), (None, _text(3), "b")]
+    kept = corpus_pipeline.drop_near_duplicates(spark, _docs(spark, rows).repartition(3), "").collect()
+    assert sorted((r.doc_id or 0, r.text) for r in kept) == sorted([(4, _text(1)), (0, _text(2)), (0, _text(3))])
+
+
+def test_repeated_and_null_ids_are_mixed_as_separate_documents(spark):
+    rows = [(1, _text(i, 200), "a") for i in range(4)] + [(None, _text(i, 200), "a") for i in range(4, 8)]
+    mixed = corpus_pipeline.mix_sources(spark, _docs(spark, rows).repartition(3), "").collect()
+    # A single source is taken whole, once.
+    assert sorted(r.text for r in mixed) == sorted(t for _, t, _ in rows)
