@@ -90,6 +90,11 @@ def test_mix_reaches_targets_and_repeats_itself(spark, docs):
     assert total == sum(r.taken for r in rows)
 
 
+def test_mix_keeps_every_row_without_words(spark):
+    rows = [(1, "", "a"), (1, "", "a"), (None, None, "a"), (None, None, "a"), (2, "some words", "a")]
+    assert mixing.mixed(spark, spark.createDataFrame(rows, COLUMNS)).count() == 5
+
+
 def test_permutation_hits_every_place_once():
     for n in (1, 2, 7, 100, 1_000):
         i = np.arange(n)
