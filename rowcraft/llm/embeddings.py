@@ -11,9 +11,11 @@ graph, and from every vector found in or just outside the range it expands to al
 of that one's neighbours, until nothing new turns up.  What is found is verified in
 double precision.
 
-An audit compares a bounded sample of vectors with all others by brute force.  If
-the graphs missed too many of their links, the work is repeated with twice the
-overlap.
+An audit compares a sample of vectors with all others by brute force; the sample grows
+until it has enough links to judge by.  If the graphs missed too many of them, the
+work is repeated with twice the overlap.  Where that does not help, as in groups that
+fill many clusters, or where links are too rare for an audit, all pairs of vectors of
+a label are compared, in blocks.
 """
 
 from __future__ import annotations
@@ -30,6 +32,8 @@ from rowcraft.operators.components import component_labels
 from rowcraft.session import work_path
 
 NEAR, RANDOM, LINES, ALPHA = 40, 12, 6, 1.2
+# Links to unequal vectors that an audit needs to judge a search.
+ENOUGH = 100
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -176,8 +180,38 @@ def _searched(dealt: DataFrame, least: float) -> DataFrame:
     return dealt.join(united, "rep").groupBy(*key).applyInPandas(search, "rep long, n_links long, src long, dst long")
 
 
-def _audited(merged: DataFrame, found: DataFrame, least: float, sample: int) -> float:
-    """Share of the true links of ``sample`` vectors that were found."""
+def _compared(merged: DataFrame, least: float, block: int = 4_000) -> DataFrame:
+    """What ``_searched`` gives, from all pairs of vectors: every two blocks of a label meet in one task."""
+    sizes = merged.groupBy("label", "dims").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("parts"))
+    own = merged.join(sizes, ["label", "dims"]).withColumn("part", F.pmod(F.xxhash64("rep"), "parts").cast("int"))
+    other = F.explode(F.sequence(F.lit(0), F.col("parts") - 1))
+    met = own.withColumn("other", other).withColumns({"low": F.least("part", "other"), "high": F.greatest("part", "other")})
+
+    def compare(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("rep", ignore_index=True)
+        ids, copies, part = (pdf[c].to_numpy() for c in ("rep", "copies", "part"))
+        x, links, groups = unit(np.stack(pdf["embedding"]).astype(np.float64)), np.zeros(len(pdf), np.int64), Groups(len(pdf))
+        a, b = np.flatnonzero(part == pdf["low"][0]), np.flatnonzero(part == pdf["high"][0])
+        within = pdf["low"][0] == pdf["high"][0]
+        for at in range(0, len(a), 256):
+            some = a[at : at + 256]
+            near = x[some] @ x[b].T >= least
+            if within:
+                near[np.arange(len(some)), np.arange(at, at + len(some))] = False
+            links[some] += near @ copies[b]
+            if not within:
+                links[b] += copies[some] @ near
+            i, j = np.nonzero(near)
+            groups.link(some[i], b[j])
+        moved, root = groups.links()
+        return pd.concat([pd.DataFrame({"rep": ids, "n_links": links}), pd.DataFrame({"src": ids[root], "dst": ids[moved]})]).astype("Int64")
+
+    cells = met.select("label", "dims", "low", "high", "part", "rep", "copies", "embedding").groupBy("label", "dims", "low", "high")
+    return cells.applyInPandas(compare, "rep long, n_links long, src long, dst long")
+
+
+def _audited(merged: DataFrame, found: DataFrame, least: float, sample: int) -> tuple[float, int]:
+    """Share of the true links of ``sample`` vectors that were found, and how many of these lead to unequal vectors."""
     picked = merged.orderBy(F.xxhash64("rep", F.lit(1)), "rep").limit(sample).collect()
     asked: dict[tuple, tuple] = {}
     for key in {(r.label, r.dims) for r in picked}:
@@ -189,13 +223,16 @@ def _audited(merged: DataFrame, found: DataFrame, least: float, sample: int) ->
             for key, own in b.groupby(["label", "dims"]):
                 if key in asked:
                     ids, x = asked[key]
-                    near = x @ unit(np.stack(own["embedding"]).astype(np.float64)).T >= least
-                    yield pd.DataFrame({"rep": ids, "n": near @ own["copies"].to_numpy()})
+                    others, copies = unit(np.stack(own["embedding"]).astype(np.float64)), own["copies"].to_numpy()
+                    parts = [slice(i, i + 1_000) for i in range(0, len(own), 1_000)]
+                    yield pd.DataFrame({"rep": ids, "n": sum((x @ others[p].T >= least) @ copies[p] for p in parts)})
 
     true = {r.rep: r.n - 1 for r in merged.mapInPandas(run, "rep long, n long").groupBy("rep").agg(F.sum("n").alias("n")).collect()}
-    got = found.where(F.col("rep").isin(list(true))).select("rep", "n_links").collect()
+    asked_for = found.sparkSession.createDataFrame([(rep,) for rep in true], "rep long")
+    got = found.join(F.broadcast(asked_for), "rep").select("rep", "n_links").collect()
     every = sum(true.values())
-    return sum(min(r.n_links, true[r.rep]) for r in got) / every if every else 1.0
+    share = sum(min(r.n_links, true[r.rep]) for r in got) / every if every else 1.0
+    return share, every - sum(r.copies - 1 for r in picked)
 
 
 def near_duplicate_vectors(
@@ -208,20 +245,33 @@ def near_duplicate_vectors(
     are not compared.  A vector that is null, empty, zero, or holds a null or
     non-finite number links with nothing, nor does one with a null label; it is its
     own component.  Equal vectors are linked.  ``recall`` is the audited share of
-    true links found; the search widens until it is ``recall`` or all clusters were
-    searched.
+    true links found.  It is at least ``recall``: the search widens up to 48 clusters
+    for each vector, then all pairs are compared.  They are also compared if the
+    largest audit, of 16 times ``sample`` vectors, has under ``ENOUGH`` links; in a
+    large table with hardly any links this takes time with the square of a label's size.
     """
     root = work_path(spark, "embeddings")
     # Summed rows of equal vectors are stored, so all steps see the same representatives.
     _merged_vectors(vectors).write.parquet(f"{root}/merged")
     merged = spark.read.parquet(f"{root}/merged")
-    overlap = 3
+    total, most, overlap = merged.count(), 16 * sample, 3
     while True:
         _searched(_dealt(merged, cluster, overlap), least).write.parquet(f"{root}/found={overlap}")
         found = spark.read.parquet(f"{root}/found={overlap}")
         counts = found.where("rep is not null")
-        share = _audited(merged, counts, least, sample)
-        if share >= recall or overlap >= 48:
+        share, seen = _audited(merged, counts, least, sample)
+        while seen < ENOUGH and sample < min(total, most):
+            sample = min(4 * sample, most)
+            share, seen = _audited(merged, counts, least, sample)
+        judged = seen >= ENOUGH or sample >= total
+        if judged and share >= recall:
+            break
+        if not judged or overlap >= 48:
+            _compared(merged, least).write.parquet(f"{root}/compared")
+            found = spark.read.parquet(f"{root}/compared")
+            others = found.where("rep is not null").groupBy("rep").agg(F.sum("n_links").alias("_n"))
+            counts = merged.join(others, "rep").select("rep", (F.col("_n") + F.col("copies") - 1).alias("n_links"))
+            share = 1.0
             break
         overlap *= 2
     labels = component_labels(spark, found.where("src is not null").select("src", "dst"))

@@ -186,6 +186,29 @@ def test_embedding_links_equal_brute_force(spark):
     assert got == {**dict(enumerate((near.sum(1) - 1).tolist())), 90: 0, 91: 0, 92: 0, 93: 0, 94: 0}
 
 
+def test_dense_groups_over_many_clusters_are_linked_whole(spark):
+    rng = np.random.default_rng(9)
+    x = rng.normal(size=16) + rng.normal(scale=0.05, size=(1_500, 16))
+    x = np.concatenate([x, x[:5]])
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    # Clusters of about 10 vectors: the widest search sees only a third of the group.
+    got = embeddings.near_duplicate_vectors(spark, table, 0.93, cluster=10, sample=50).collect()
+    unit = embeddings.unit(x)
+    assert {r.vec_id: r.n_links for r in got} == dict(enumerate(((unit @ unit.T >= 0.93).sum(1) - 1).tolist()))
+    assert {(r.component, r.recall) for r in got} == {(0, 1.0)}
+
+
+def test_block_comparison_equals_brute_force(spark):
+    rng = np.random.default_rng(10)
+    x = np.repeat(rng.normal(size=(40, 8)), 3, axis=0) + rng.normal(scale=0.1, size=(120, 8))
+    rows = [(0, 8, i, 1 + i % 2, v.tolist()) for i, v in enumerate(x)]
+    merged = spark.createDataFrame(rows, "label int, dims int, rep long, copies long, embedding array<double>")
+    found = embeddings._compared(merged, 0.93, block=25).where("rep is not null").groupBy("rep").agg(F.sum("n_links")).collect()
+    near = embeddings.unit(x) @ embeddings.unit(x).T >= 0.93
+    np.fill_diagonal(near, False)
+    assert dict(map(tuple, found)) == dict(enumerate((near @ (1 + np.arange(120) % 2)).tolist()))
+
+
 def test_toxicity_on_held_out_texts():
     rng = random.Random(5)
     make = lambda toxic: " ".join(rng.choices([f"w{i}" for i in range(200)], k=60) + (["vile", "rotten"] if toxic else []))
