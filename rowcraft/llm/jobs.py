@@ -7,10 +7,12 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rowcraft.llm import bpe, embeddings, language, mixing, passages, secrets, simhash, toxicity, urls
+from rowcraft.llm import bpe, embeddings, infill, language, merkle, mixing, packing, passages, secrets, simhash, toxicity, urls
+from rowcraft.llm.batches import limit_batches
 from rowcraft.sources.tables import read_table
 
 TOKENIZER_FILE = "byte_bpe_multi_50k.tiktoken"
+PACKING_TOKENIZER_FILE = "word_bpe_49k.json"
 
 # (host, path, verdict); a rule also covers the host's subdomains.
 URL_RULES = [
@@ -130,3 +132,69 @@ def token_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ",").cast("binary"), 256).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )
+
+
+def infill_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """[doc_id, n, form, prefix_chars, middle_chars, output_sha256, restored_sha256]: fill-in-middle training texts.
+
+    ``output_sha256`` is the digest of the rearranged text, ``restored_sha256`` that of
+    the text rebuilt from it.  ``infill.infilled`` says how texts are cut.
+    """
+    limit_batches(spark)
+    made = infill.infilled(read_table(spark, data_dir, "documents"))
+    made = made.withColumn("output", infill.written(F.col("text"), F.col("pieces")))
+    restored = infill.text_pieces(F.col("output"), F.col("form")).cast(infill.PIECES)
+    return made.select(
+        "doc_id",
+        "n",
+        "form",
+        F.col("first").alias("prefix_chars"),
+        (F.col("last") - F.col("first")).alias("middle_chars"),
+        infill.digest(F.col("text"), F.col("pieces")).alias("output_sha256"),
+        infill.digest(F.col("output"), restored).alias("restored_sha256"),
+    )
+
+
+def packed_sequences(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """[doc_id, start, length, ids_crc32, doc_tokens, sequence_id, offset]: all documents packed into sequences of 2,048 tokens.
+
+    One row for each piece of a document, with the checksum of its token ids.
+    """
+    limit_batches(spark)
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    tokenizer = bpe.read_ranks(spark, os.path.join(folder, PACKING_TOKENIZER_FILE))
+    pieces = packing.packed(spark, read_table(spark, data_dir, "documents"), tokenizer, length=2_048)
+    length = (F.octet_length("ids") / 4).cast("long")
+    return pieces.select(
+        "doc_id", "start", length.alias("length"), F.crc32("ids").alias("ids_crc32"), "doc_tokens", "sequence_id", "offset"
+    )
+
+
+# A document's values in the order in which its digest takes them.
+MANIFEST_COLUMNS = ("doc_id", "source", "lang", "n_chars", "text")
+
+
+def verified_manifest(spark: SparkSession, docs: DataFrame) -> DataFrame:
+    """[doc_id, leaf, subroot, root, proof_sha256, folded_root, verified]: which documents were received whole.
+
+    ``docs`` are the documents with ``received_n_chars`` beside ``n_chars``: the value
+    that a received copy holds.  The manifest covers the documents themselves, with a
+    tree for each language.
+    """
+    limit_batches(spark)
+    own = [F.col(c) for c in MANIFEST_COLUMNS]
+    copy = [F.col("received_n_chars" if c == "n_chars" else c) for c in MANIFEST_COLUMNS]
+    changed = ~F.col("received_n_chars").eqNullSafe(F.col("n_chars"))
+    rows = docs.select(
+        "lang", "doc_id", merkle.row_digest(*own).alias("leaf"), F.when(changed, merkle.row_digest(*copy)).alias("received")
+    )
+    entries = merkle.manifest(spark, rows, "lang", "doc_id")
+    return entries.select(
+        "doc_id",
+        "leaf",
+        "subroot",
+        "root",
+        F.sha2("proof", 256).alias("proof_sha256"),
+        "folded_root",
+        (F.col("folded_root") == F.col("root")).alias("verified"),
+    )
