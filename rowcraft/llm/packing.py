@@ -13,9 +13,12 @@ very last tokens are cut at powers of two.
 from __future__ import annotations
 
 import os
+import re
+import struct
 from bisect import bisect_left, insort
-from collections.abc import Iterator
-from itertools import chain, count
+from collections.abc import Callable, Iterator
+from functools import lru_cache
+from itertools import count, islice
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -25,6 +28,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType, IntegerType, LongType, StructField, StructType
 from tokenizers import Tokenizer
+from tokenizers.pre_tokenizers import ByteLevel
 
 from rowcraft.session import work_path
 
@@ -119,30 +123,72 @@ def unpadded(pieces: list[Piece], length: int, spare: int) -> Iterator[list[Piec
             pieces = [p for part in others for p in part]
 
 
-class TokenIds(dict):
-    """Token ids of a text, found chunk by chunk between its spaces and remembered for short chunks.
+# Words of western letters, single digits and runs of other signs, as the tokenizer takes them apart.
+LETTERS = "A-Za-zÀ-ÖØ-öø-ÿ"
+PARTS = re.compile(rf"'(?:[sStTmMdD]|[rR][eE]|[vV][eE]|[lL][lL])|[{LETTERS}]+|[0-9]|[^{LETTERS}0-9]+")
+# Text that may be split in that way; text with any other letter, mark or sign is left to the tokenizer.
+SIMPLE = re.compile(f"[!-~{LETTERS}]*")
 
-    The tokenizer has to drop white space, so that no token depends on what stands beyond a space.
-    """
 
-    def __init__(self, tokenizer: bytes, limit: int = 200_000):
+class Memory(dict):
+    """What ``make`` gives for each key, remembered for short keys met lately."""
+
+    def __init__(self, make: Callable[[Any], bytes], limit: int):
         super().__init__()
-        # One task, one thread: Spark already runs a task on every core.
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        self.tokenizer, self.limit = Tokenizer.from_str(tokenizer.decode()), limit
-        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.make, self.limit = make, limit
 
-    def __missing__(self, chunk: str) -> list[int]:
-        ids = self.tokenizer.encode(chunk, add_special_tokens=False).ids
-        if len(chunk) <= 64:
+    def __missing__(self, key: Any) -> bytes:
+        made = self.make(key)
+        if len(key) <= 64:
             if len(self) >= self.limit:
-                self.clear()
-            self[chunk] = ids
-        return ids
+                for old in list(islice(self, self.limit // 2)):
+                    del self[old]
+            self[key] = made
+        return made
+
 
-    def of(self, text: str) -> np.ndarray:
-        """The text's ids and ``END``."""
-        return np.fromiter(chain(chain.from_iterable(map(self.__getitem__, text.split(" "))), (END,)), "<u4")
+class TokenIds:
+    """Token ids of texts, found once for each word.
+
+    For tokenizers that lower-case the text, drop white space, split the rest as
+    ``PARTS`` does and merge bytes.  No token depends on what lies beyond white space.
+    """
+
+    def __init__(self, tokenizer: bytes, limit: int = 400_000):
+        # One task, one thread: Spark already runs a task on every core.
+        os.environ["TOKENIZERS_PARALLELISM"] = "false"
+        self.tokenizer = Tokenizer.from_str(tokenizer.decode())
+        self.tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
+        self.merge = self.tokenizer.model.tokenize
+        shown = ByteLevel(add_prefix_space=False, use_regex=False).pre_tokenize_str
+        self.shown = {c: shown(chr(c))[0][0] for c in range(0xC0, 0x100)}
+        self.parts, self.chunks = Memory(self._part, limit), Memory(self._chunk, limit)
+
+    def _part(self, part: str) -> bytes:
+        ids = [token.id for token in self.merge(part.lower().translate(self.shown))]
+        return struct.pack(f"<{len(ids)}I", *ids)
+
+    def _chunk(self, chunk: bytes) -> bytes:
+        text = chunk.decode(errors="replace")
+        if SIMPLE.fullmatch(text):
+            return b"".join(map(self.parts.__getitem__, PARTS.findall(text)))
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def of(self, text: bytes, step: int = 1 << 20) -> np.ndarray:
+        """The ids of UTF-8 ``text``, and ``END``."""
+        found, at = [], 0
+        while at < len(text):
+            end = text.find(b" ", at + step)
+            end = len(text) if end < 0 else end
+            found.extend(map(self.chunks.__getitem__, text[at:end].split()))
+            at = end
+        return np.frombuffer(b"".join([*found, struct.pack("<I", END)]), "<u4")
+
+
+@lru_cache(maxsize=1)
+def token_ids(tokenizer: bytes) -> TokenIds:
+    """One memory of words for all tasks that a Python worker runs one after another."""
+    return TokenIds(tokenizer)
 
 
 def _rows(sequences: Iterator[tuple[int | None, list[Piece]]], schema: pa.Schema, task: int | None) -> Iterator[pa.RecordBatch]:
@@ -183,14 +229,14 @@ def packed(
     schema = StructType([*columns, StructField("left_by", IntegerType())])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, packer, task = TokenIds(tokenizer), Packer(length, opened, spare), TaskContext.get().partitionId()
+        tokens, packer, task = token_ids(tokenizer), Packer(length, opened, spare), TaskContext.get().partitionId()
         arrow = None
 
         numbers = count(task << 32)
 
         def sequences(batch: pa.RecordBatch) -> Iterator[tuple[int, list[Piece]]]:
             for doc_id, text in zip(batch.column("doc_id"), batch.column("text")):
-                ids = tokens.of(text.as_py() or "")
+                ids = tokens.of(text.as_py() or b"")
                 for pieces in packer.place(Piece(doc_id.as_py(), 0, ids, len(ids))):
                     yield next(numbers), pieces
 
@@ -213,7 +259,7 @@ def packed(
             done = (s for whole in filled(iter(pieces), length) for s in unpadded(whole, length, spare))
             yield from _rows(enumerate(done, first), arrow, None)
 
-    docs.select("doc_id", "text").mapInArrow(pack, schema).write.parquet(f"{path}/packed")
+    docs.select("doc_id", F.col("text").cast("binary").alias("text")).mapInArrow(pack, schema).write.parquet(f"{path}/packed")
     stored = spark.read.parquet(f"{path}/packed")
     left = stored.where(F.col("left_by").isNotNull())
     tasks = left.agg(F.max("left_by")).first()[0] or 0

@@ -16,7 +16,7 @@ FILE = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
 
 def _rows(n=300):
     rng = random.Random(4)
-    words = ["Tree", "house,", "naïve", "Ünïcode's", "漢字", "it's", "42nd", "\tTab\n", "é", "́x", "<|endoftext|>", "", "🙂!!"]
+    words = ["Tree", "house,", "naïve", "Ünïcode's", "漢字", "it's", "42nd", "\tTab\n", "é", "́x", "<|endoftext|>", "", "🙂!!", "IT'S", "I'LL'd", "Ñandú", "a\xa0b", "ΌΣΟΣ", "×÷", "x\x1cy", "ﬁne", "'''st", "e\u0301a", "µª", "İx"]
     texts = [" ".join(rng.choices(words, k=rng.choice([1, 30, 400]))) for _ in range(n)]
     rows = [*enumerate(texts), (3, texts[3]), (3, texts[3]), (None, "no id"), (n, None), (n + 1, ""), (n + 2, " \n ")]
     return [*rows, (n + 3, "long " * 30_000), (n + 4, "x" * 10_000)]
@@ -87,3 +87,12 @@ def test_last_tokens_are_cut_at_powers_of_two():
     assert np.concatenate([p.ids for s in parts for p in s]).tolist() == list(range(77))
     assert [s[0].start for s in parts] == [10, 74, 82, 86]
     assert len(list(packing.unpadded([piece], 80, 16))) == 1
+
+
+def test_ids_equal_those_of_the_tokenizer(tokenizer):
+    rng = random.Random(9)
+    signs = [chr(c) for c in (*range(1, 0x250), *range(0x300, 0x310), 0x3A3, 0x3C2, 0x2003, 0x2019, 0x4E00, 0x1F642)] + ["'s", "'LL", " ", " ", "\n"] * 9
+    tokens = packing.TokenIds(open(FILE, "rb").read(), limit=500)
+    for _ in range(3_000):
+        text = "".join(rng.choices(signs, k=rng.randint(0, 40)))
+        assert tokens.of(text.encode(), step=20).tolist() == [*tokenizer.encode(text, add_special_tokens=False).ids, 1], ascii(text)
