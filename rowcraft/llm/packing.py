@@ -19,6 +19,7 @@ from bisect import bisect_left, insort
 from collections.abc import Callable, Iterator
 from functools import lru_cache
 from itertools import count, islice
+from operator import attrgetter
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -154,7 +155,7 @@ class TokenIds:
     ``PARTS`` does and merge bytes.  No token depends on what lies beyond white space.
     """
 
-    def __init__(self, tokenizer: bytes, limit: int = 400_000):
+    def __init__(self, tokenizer: bytes, limit: int = 700_000):
         # One task, one thread: Spark already runs a task on every core.
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(tokenizer.decode())
@@ -165,7 +166,7 @@ class TokenIds:
         self.parts, self.chunks = Memory(self._part, limit), Memory(self._chunk, limit)
 
     def _part(self, part: str) -> bytes:
-        ids = [token.id for token in self.merge(part.lower().translate(self.shown))]
+        ids = list(map(attrgetter("id"), self.merge(part.lower().translate(self.shown))))
         return struct.pack(f"<{len(ids)}I", *ids)
 
     def _chunk(self, chunk: bytes) -> bytes:
