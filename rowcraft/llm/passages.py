@@ -10,9 +10,12 @@ would cost the square of the corpus, so text is dealt to shards by content:
 2. Neighbouring windows with the same remaining anchor form a segment.  Equal
    segments are merged, keeping the smallest doc_id, so a passage that a third of
    all documents share costs one row.  All others go to their anchor's shard.
-3. Each shard builds a compressed FM-index over its segments and streams their
-   windows through it.  Backward search finds all places that begin with the same
-   words, and the smallest doc_id among them says whether a window is repeated.
+   An anchor that many different segments share, such as a very common phrase, gives
+   way to their single windows, each an anchor of its own.
+3. Each shard builds a compressed FM-index over its segments and streams them through
+   it from the right.  Matching statistics lead from one window's places in the index
+   to those of the window before it, and the smallest doc_id among them says whether
+   a window is repeated.
 """
 
 from __future__ import annotations
@@ -27,12 +30,14 @@ from pyspark.sql import functions as F
 from rowcraft.llm.fmindex import FMIndex
 from rowcraft.llm.words import WordHashes, mix
 from rowcraft.operators.components import HOT_ROWS
-from rowcraft.operators.skew import look_up
+from rowcraft.operators.skew import hot_key_parts, look_up
 from rowcraft.session import shuffles_dropped, work_path
 
 ANCHOR_WORDS = 5
 # Texts handled at once within a task, and words in one index.
 SLICE, INDEX_WORDS = 500, 2_000_000
+# Different segments of one anchor that are judged together.
+ANCHOR_SEGMENTS = 2_000
 
 
 def anchors(flat: np.ndarray, starts: np.ndarray, window: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -169,27 +174,45 @@ def _segments(docs: DataFrame, shared: DataFrame, window: int) -> DataFrame:
     return docs.join(shared, "doc_id").mapInArrow(run, "doc_id long, start int, anchor long, words binary")
 
 
+def without_hot_anchors(segments: DataFrame, window: int, most: int = ANCHOR_SEGMENTS) -> DataFrame:
+    """``segments`` with those of anchors that have over ``most`` different ones cut into single windows."""
+    different = segments.select("anchor", F.xxhash64("words").alias("_words"))
+    hot = hot_key_parts(different, "anchor", most, distinct=True)
+    if hot is None:
+        return segments
+    words = F.split(F.col("words").cast("string"), " ")
+    each = F.transform(
+        F.sequence(F.lit(0), F.size(words) - window),
+        lambda i: F.struct((F.col("start") + i).alias("start"), F.array_join(F.slice(words, i + 1, window), " ").alias("words")),
+    )
+    cut = segments.join(hot, "anchor", "left_semi").select("doc_id", F.explode(each).alias("_w"))
+    single = cut.select("doc_id", "_w.start", F.xxhash64("_w.words").alias("anchor"), F.col("_w.words").cast("binary").alias("words"))
+    return segments.join(hot, "anchor", "left_anti").select(single.columns).unionByName(single)
+
+
 def first_documents(texts: list[bytes], ids: np.ndarray, window: int) -> list[np.ndarray]:
     """For each window of each text the smallest of the ``ids`` of texts that hold the same words."""
     split = [t.split() for t in texts]
     numbers: dict[bytes, int] = {}
     flat = np.array([numbers.setdefault(w, len(numbers) + 1) for words in split for w in (*words, b" ")], np.int64)
     lengths = np.array([len(words) + 1 for words in split])
-    index = FMIndex(flat, window)
-    begins = np.cumsum(lengths) - lengths
-    counts = lengths - window
-    at = np.repeat(begins - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
-    low, high = np.empty(len(at), np.int64), np.empty(len(at), np.int64)
-    for i in range(0, len(at), 100_000):
-        part = slice(i, i + 100_000)
-        low[part], high[part] = index.ranges(flat[at[part, None] + np.arange(window)])
-    # Ranges of patterns of one length are equal or apart.
-    owner = np.append(np.repeat(ids, lengths)[index.suffixes], np.iinfo(np.int64).max)
-    each, which = np.unique(low, return_inverse=True)
-    ends = np.empty(len(each), np.int64)
-    ends[which] = high
-    least = np.minimum.reduceat(owner, np.stack([each, ends], axis=1).ravel())[::2]
-    return np.split(least[which], np.cumsum(counts)[:-1])
+    begins, counts = np.cumsum(lengths) - lengths, lengths - window
+    index = FMIndex(flat, window, np.repeat(ids, lengths))
+    ends = np.cumsum(counts)
+    found = np.empty(int(ends[-1]), np.int64)
+    # The last window of each text is searched for; the others follow from the one after them.
+    last = begins + counts - 1
+    group = np.empty(len(texts), np.int64)
+    for i in range(0, len(texts), 100_000):
+        group[i : i + 100_000] = index.groups(flat[last[i : i + 100_000, None] + np.arange(window)])
+    found[ends - 1] = group
+    open_ = np.arange(len(texts))
+    for back in range(1, int(counts.max())):
+        more = counts[open_] > back
+        open_, group = open_[more], group[more]
+        group = index.further_left(group, flat[last[open_] - back])
+        found[ends[open_] - 1 - back] = group
+    return np.split(index.least[found], ends[:-1])
 
 
 def _judged_segments(merged: DataFrame, window: int) -> DataFrame:
@@ -225,7 +248,9 @@ def _judged_segments(merged: DataFrame, window: int) -> DataFrame:
     return spread.mapInArrow(run, "words binary, firsts array<long>")
 
 
-def repeated_windows(spark: SparkSession, docs: DataFrame, window: int = 13, hot_rows: int = HOT_ROWS) -> DataFrame:
+def repeated_windows(
+    spark: SparkSession, docs: DataFrame, window: int = 13, hot_rows: int = HOT_ROWS, anchor_segments: int = ANCHOR_SEGMENTS
+) -> DataFrame:
     """[doc_id, starts]: where windows begin that also stand in a document with a smaller id, counted in words from 0.
 
     Documents without any have no row.  ``docs`` needs ``doc_id`` (unique, a whole
@@ -238,7 +263,7 @@ def repeated_windows(spark: SparkSession, docs: DataFrame, window: int = 13, hot
     shared = _shared_anchors(_packed_anchors(texts, window, shards), shards)
     with shuffles_dropped(spark):
         _segments(texts, shared, window).write.parquet(f"{root}/segments")
-        segments = spark.read.parquet(f"{root}/segments")
+        segments = without_hot_anchors(spark.read.parquet(f"{root}/segments"), window, anchor_segments)
         _starts(segments, window, hot_rows).write.parquet(f"{root}/starts")
     return spark.read.parquet(f"{root}/starts")
 

@@ -1,6 +1,7 @@
 """Corpus operators against brute force, exact round trips and held-out rows, on rows made up for the tests."""
 
 import base64
+import hashlib
 import os
 import random
 
@@ -9,7 +10,7 @@ import pytest
 import tiktoken
 from pyspark.sql import functions as F
 
-from rowcraft.llm import bpe, embeddings, language, mixing, passages, secrets, simhash, spotsigs, toxicity, urls
+from rowcraft.llm import bpe, embeddings, jobs, language, mixing, passages, secrets, simhash, spotsigs, toxicity, urls
 from rowcraft.llm.fmindex import FMIndex
 
 COLUMNS = "doc_id long, text string, source string"
@@ -52,29 +53,63 @@ def test_simhash_groups_equal_brute_force(spark, docs):
     assert simhash.near_duplicate_groups(spark, _empty(spark)).count() == 0
 
 
-def test_fm_index_finds_all_places():
+def test_fm_index_finds_the_least_value_of_each_window():
     rng = np.random.default_rng(2)
-    symbols = np.append(rng.integers(0, 5, 400), 5)
-    index = FMIndex(symbols, 6)
-    at = np.arange(394)
-    low, high = index.ranges(symbols[at[:, None] + np.arange(6)])
-    for i in at:
-        want = {j for j in at if (symbols[j : j + 6] == symbols[i : i + 6]).all()}
-        assert set(index.suffixes[low[i] : high[i]].tolist()) == want
-
-
-def test_repeated_windows_equal_brute_force(spark, docs):
-    got = {r.doc_id: set(r.starts) for r in passages.repeated_windows(spark, docs, 6).collect()}
+    for depth in (1, 3, 6, 13):
+        symbols, values = np.append(rng.integers(0, 3, 600), 3), rng.permutation(601)
+        index, at = FMIndex(symbols, depth, values), np.arange(600 - depth + 1)
+        windows = symbols[at[:, None] + np.arange(depth)]
+        group = index.groups(windows)
+        want = [values[at[(windows == w).all(axis=1)]].min() for w in windows]
+        assert index.least[group].tolist() == want
+        # One step to the left leads from each window to the one before it.
+        assert index.further_left(group[1:], symbols[at[1:] - 1]).tolist() == group[:-1].tolist()
+
+
+def _repeated(docs, window):
     first, want = {}, {}
     for r in sorted(docs.collect()):
         words = (r.text or "").split()
-        for i in range(len(words) - 5):
-            if first.setdefault(tuple(words[i : i + 6]), r.doc_id) < r.doc_id:
+        for i in range(len(words) - window + 1):
+            if first.setdefault(tuple(words[i : i + window]), r.doc_id) < r.doc_id:
                 want.setdefault(r.doc_id, set()).add(i)
-    assert got == want and got
+    return want
+
+
+def test_repeated_windows_equal_brute_force(spark, docs):
+    want = _repeated(docs, 6)
+    for most in (passages.ANCHOR_SEGMENTS, 1):
+        got = {r.doc_id: r.starts for r in passages.repeated_windows(spark, docs, 6, anchor_segments=most).collect()}
+        assert {i: set(s) for i, s in got.items()} == want and got
+        assert all(len(set(s)) == len(s) for s in got.values())
     assert passages.repeated_windows(spark, _empty(spark), 6).count() == 0
 
 
+def test_a_common_phrase_is_judged_window_by_window(spark):
+    rng = random.Random(5)
+    phrase = "all rights are reserved by law"
+    rows = [(i, " ".join([*rng.choices("abcdefg", k=9), phrase, *rng.choices("ab", k=9)]), "s") for i in range(400)]
+    docs = spark.createDataFrame(rows, COLUMNS)
+    got = {r.doc_id: set(r.starts) for r in passages.repeated_windows(spark, docs, 8, anchor_segments=50).collect()}
+    assert got == _repeated(docs, 8) and got
+
+
+def test_kept_words_equal_brute_force(spark, tmp_path):
+    rng = random.Random(6)
+    shared = [" ".join(rng.choices("abcdefghij", k=20)) for _ in range(5)]
+    texts = [f"{' '.join(rng.choices('klmnop', k=7))}\t{rng.choice(shared)}  {rng.choice(shared)} é" for _ in range(80)]
+    docs = spark.createDataFrame([(i, t, "s") for i, t in enumerate([*texts, None, "", "few words"])], COLUMNS)
+    docs.write.parquet(f"{tmp_path}/documents.parquet")
+    repeated, want = _repeated(docs, 13), []
+    for doc_id, text, _ in docs.collect():
+        words = (text or "").split()
+        gone = {i + k for i in repeated.get(doc_id, ()) for k in range(13)}
+        kept = " ".join(w for i, w in enumerate(words) if i not in gone)
+        want.append((doc_id, len(words), len(gone), hashlib.sha256(kept.encode()).hexdigest()))
+    assert sorted(map(tuple, jobs.shared_passages(spark, str(tmp_path)).collect())) == want
+    assert sum(n for _, _, n, _ in want) > 1_000
+
+
 def test_mix_reaches_targets_and_repeats_itself(spark, docs):
     mix = mixing.mixed(spark, docs, (1, 2, 3), block=8, shard=16)
     rows = mix.withColumn("taken", mixing.words_taken()).collect()
