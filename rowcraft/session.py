@@ -54,6 +54,16 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root.rstrip("/")
 
 
+def lasting_path(spark: SparkSession, name: str) -> str:
+    """A folder for what later applications need too, such as fitted models.
+
+    It lies directly in the folder that ``spark.checkpoint.dir`` names, while
+    checkpoints and work folders lie in a part of it that each application names anew.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or checkpoint_root(spark)
+    return f"{root.rstrip('/')}/rowcraft/{name}"
+
+
 def work_path(spark: SparkSession, job: str) -> str:
     """A fresh, never-used folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/rowcraft/{job}/{uuid.uuid4().hex}"
