@@ -25,8 +25,8 @@ from rowcraft.streaming.keyed import read_keyed, run_available, stream_parquet
 
 def _run(spark, job, source, build, keys, schema, processing_time=None, root=None):
     root = root or work_path(spark, job)
-    run_available(build(stream_parquet(spark, source)), f"{root}/table", f"{root}/checkpoint", processing_time)
-    return read_keyed(spark, f"{root}/table", keys, schema)
+    run_available(build(stream_parquet(spark, source)), f"{root}/table", keys, f"{root}/checkpoint", processing_time)
+    return read_keyed(spark, f"{root}/table", schema)
 
 
 def rating_histogram_counts(ratings: DataFrame) -> DataFrame:

@@ -1,12 +1,11 @@
 """Structured Streaming plumbing: file-table sources and a keyed upsert table sink.
 
 A stream job keeps its running aggregates in Spark's state store and emits, per
-micro-batch, the current values of the keys that changed (update mode).  The
-sink writes those rows under ``<table>/batch_id=<n>`` with overwrite, so a batch
-replayed after a failure replaces its own output instead of adding to it.  The
-table's current content is, per key, the row of the latest batch.  Together
-with the checkpoint location (offsets, commits and state) a stopped and
-restarted job neither loses nor repeats input rows.
+micro-batch, the current values of the keys that changed (update mode).  The sink
+puts those rows in place of the keys' old ones, so the stored table has one row for
+each key (``sources.published``).  A batch replayed after a failure writes the same
+values again.  Together with the checkpoint location (offsets, commits and state) a
+stopped and restarted job neither loses nor repeats input rows.
 """
 
 from __future__ import annotations
@@ -14,9 +13,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from rowcraft.sources.published import Published
+
 
 def _is_dir(spark: SparkSession, path: str) -> bool:
     jpath = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -39,26 +39,31 @@ def stream_parquet(spark: SparkSession, path: str, max_files_per_trigger: int |
     return reader.parquet(path)
 
 
-def upsert_writer(table: str):
-    """foreachBatch function writing a micro-batch's changed rows as its own table version."""
+def upsert_writer(table: str, keys: Sequence[str]):
+    """foreachBatch function that replaces the rows of the keys changed by a micro-batch."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").parquet(f"{table}/batch_id={batch_id}")
+        stored = Published(batch.sparkSession, table)
+        changed = batch.persist()  # the changed buckets are listed first
+        try:
+            stored.publish({"rows": stored.upserted("rows", changed, keys)}, batch_id=batch_id)
+        finally:
+            changed.unpersist()
 
     return write
 
 
 def run_available(
-    aggregated: DataFrame, table: str, checkpoint: str, processing_time: str | None = None
+    aggregated: DataFrame, table: str, keys: Sequence[str], checkpoint: str, processing_time: str | None = None
 ) -> StreamingQuery:
-    """Run an update-mode aggregate into the keyed table.
+    """Run an update-mode aggregate into the table with one row for each of ``keys``.
 
     Without ``processing_time`` it processes everything available now and
     returns; with it the returned query keeps running until the caller stops it.
     """
     writer = (
         aggregated.writeStream.outputMode("update")
-        .foreachBatch(upsert_writer(table))
+        .foreachBatch(upsert_writer(table, keys))
         .option("checkpointLocation", checkpoint)
     )
     writer = writer.trigger(processingTime=processing_time) if processing_time else writer.trigger(availableNow=True)
@@ -68,14 +73,6 @@ def run_available(
     return query
 
 
-def read_keyed(spark: SparkSession, table: str, keys: Sequence[str], schema: str) -> DataFrame:
-    """Current rows of a keyed table: per key, the row written by the latest batch.
-
-    ``schema`` gives the table's columns so an empty table still reads.
-    """
-    if not _is_dir(spark, table):
-        return spark.createDataFrame([], schema)
-    versions = spark.read.parquet(table)
-    values = [c for c in versions.columns if c not in keys and c != "batch_id"]
-    latest = versions.groupBy(*keys).agg(F.max_by(F.struct(*values), "batch_id").alias("_v"))
-    return latest.select(*keys, *[F.col(f"_v.{c}").alias(c) for c in values])
+def read_keyed(spark: SparkSession, table: str, schema: str) -> DataFrame:
+    """Current rows of a keyed table; ``schema`` gives its columns, so an empty table still reads."""
+    return Published(spark, table).read("rows", schema)

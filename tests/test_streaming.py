@@ -3,7 +3,8 @@ import tempfile
 
 import pytest
 
-from rowcraft.plans import movies, records, text, weather
+from rowcraft.plans import movies, text, weather
+from rowcraft.sources.published import Published
 from rowcraft.streaming import jobs as S
 from rowcraft.streaming.keyed import read_keyed, run_available, stream_parquet
 from tests.oracle import assert_same, rows_of_spark, rows_of_sql
@@ -25,31 +26,37 @@ def test_stream_final_state_matches_batch(spark, odd, job, sql):
     assert_same(job(spark, odd), odd, sql)
 
 
-def test_restart_neither_loses_nor_repeats(spark, odd):
-    src = tempfile.mkdtemp(prefix="stream-src-")
-    root = tempfile.mkdtemp(prefix="stream-out-")
-    ratings = spark.read.parquet(f"{odd}/ratings.parquet")
-    first, second = ratings.randomSplit([0.5, 0.5], seed=7)
-    first.write.parquet(os.path.join(src, "load=1"))
-    data_dir = tempfile.mkdtemp(prefix="stream-data-")
-    # The job reads <data_dir>/ratings.parquet; point it at the growing folder.
-    os.symlink(src, os.path.join(data_dir, "ratings.parquet"))
-    half = {r: n for r, n in rows_of_spark(S.rating_histogram_stream(spark, data_dir, root=root))}
-    assert sum(half.values()) == first.count()
-    second.write.parquet(os.path.join(src, "load=2"))
-    again = rows_of_spark(S.rating_histogram_stream(spark, data_dir, root=root))
-    want = rows_of_sql(odd, "SELECT rating, count(*) FROM ratings GROUP BY 1")
-    assert sorted(again, key=str) == sorted(want, key=str)
-    once_more = rows_of_spark(S.rating_histogram_stream(spark, data_dir, root=root))
-    assert sorted(once_more, key=str) == sorted(want, key=str)
+SOURCES = ["ratings", "purchases", "readings", "book_lines", "ratings", "ratings"]
+
+
+@pytest.mark.parametrize("case,source", zip(CASES, SOURCES), ids=[c[0].__name__ for c in CASES])
+def test_restart_neither_loses_nor_repeats(spark, odd, tmp_path, case, source):
+    job, sql = case
+    data_dir, root = tmp_path / "data", str(tmp_path / "out")
+    data_dir.mkdir()
+    # The table is a growing folder of files here; the catalog stays as it is.
+    if os.path.exists(f"{odd}/movies.parquet"):
+        os.symlink(f"{odd}/movies.parquet", data_dir / "movies.parquet")
+    first, second = spark.read.parquet(f"{odd}/{source}.parquet").randomSplit([0.5, 0.5], seed=7)
+    first.write.parquet(str(data_dir / f"{source}.parquet" / "load=1"))
+    half = job(spark, str(data_dir), root=root).count()
+    second.write.parquet(str(data_dir / f"{source}.parquet" / "load=2"))
+    assert_same(job(spark, str(data_dir), root=root), odd, sql)
+    assert_same(job(spark, str(data_dir), root=root), odd, sql)
+    assert half > 0
+    # A plain read of the current files has each key once.
+    stored = Published(spark, f"{root}/table")
+    rows = spark.read.parquet(*stored.tables["rows"].values())
+    keys = [c for c in rows.columns if c not in ("n", "n_rated", "n_lines", "total", "max_temp_f")]
+    assert rows.count() == rows.select(keys).distinct().count() and stored.notes["batch_id"] == 1
 
 
 def test_caller_can_stop_a_running_stream(spark, odd):
     root = tempfile.mkdtemp(prefix="stream-running-")
     counts = S.rating_histogram_counts(stream_parquet(spark, f"{odd}/ratings.parquet"))
-    query = run_available(counts, f"{root}/table", f"{root}/checkpoint", processing_time="1 second")
+    query = run_available(counts, f"{root}/table", ["rating"], f"{root}/checkpoint", processing_time="1 second")
     assert query.isActive
     query.processAllAvailable()
     query.stop()
-    got = rows_of_spark(read_keyed(spark, f"{root}/table", ["rating"], "rating double, n long"))
+    got = rows_of_spark(read_keyed(spark, f"{root}/table", "rating double, n long"))
     assert sorted(got, key=str) == sorted(rows_of_sql(odd, "SELECT rating, count(*) FROM ratings GROUP BY 1"), key=str)
