@@ -3,8 +3,8 @@
 ``String.split`` keeps leading and inner empty tokens but drops trailing ones:
 an empty line gives one empty token and a line made only of delimiters gives
 none.  Spark's ``split`` keeps trailing empties, so the trailing delimiters are
-stripped first (anchored with ``\\z``) and the two special cases are handled
-explicitly.  Everything stays a JVM expression inside whole-stage codegen.
+stripped first and the two special cases are handled explicitly.  Everything stays a
+JVM expression inside whole-stage codegen.
 """
 
 from __future__ import annotations
@@ -18,13 +18,22 @@ NON_WORD_RUN = "[^A-Za-z0-9_]+"
 SINGLE_SPACE = " "
 
 
-def jdk_split(line: Column, delimiter_regex: str, trailing_regex: str) -> Column:
-    """Array of tokens as ``line.split(delimiter_regex)`` gives them on the JDK."""
-    stripped = F.regexp_replace(line, trailing_regex + r"\z", "")
+def without_trailing(text: Column, run: str) -> Column:
+    """``text`` without the characters at its end that the pattern ``run`` matches when read backwards.
+
+    A pattern tied to the end of a text is tried at every place and takes time by the
+    square of its length; tied to the beginning of the reversed text it fails at once.
+    """
+    return F.reverse(F.regexp_replace(F.reverse(text), f"^(?:{run})", ""))
+
+
+def jdk_split(line: Column, delimiter: str, run: str) -> Column:
+    """Array of tokens as ``line.split(delimiter)`` gives them on the JDK; ``run`` matches several delimiters."""
+    stripped = without_trailing(line, run)
     return (
         F.when(line == "", F.array(F.lit("")))
         .when(stripped == "", F.array().cast("array<string>"))
-        .otherwise(F.split(stripped, delimiter_regex, -1))
+        .otherwise(F.split(stripped, delimiter, -1))
     )
 
 

@@ -20,12 +20,12 @@ def scan_csv_header(spark: SparkSession, path: str, sep: str = ";") -> DataFrame
 def sink_csv_single(df: DataFrame, path: str, mode: str = "errorifexists", sep: str = ",") -> None:
     """Write ``df`` as one comma-separated part file with a header; by default fail if ``path`` exists.
 
-    One file means one writing task, so this is meant for small reports
-    (results of an aggregate), not for raw tables.  Surrounding spaces in values
+    Only the write is a single task; what comes before it keeps its own partitions.
+    Meant for small reports (results of an aggregate), not for raw tables.  Surrounding spaces in values
     are kept.
     """
     (
-        df.coalesce(1)
+        df.repartition(1)
         .write.mode(mode)
         .option("header", True)
         .option("sep", sep)

@@ -2,8 +2,8 @@
 adjacency lists and '|' or '::' separated movie catalogs.
 
 All parsing is column expressions over ``spark.read.text`` (or over a column of
-lines already in a table), so it runs in the scan's own codegen stage.  Casts
-are ANSI casts: a malformed number fails the job instead of becoming NULL.
+lines already in a table), so it runs in the scan's own codegen stage.  A malformed
+number fails the job instead of becoming NULL, whatever the session's ANSI setting.
 """
 
 from __future__ import annotations
@@ -14,6 +14,8 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from rowcraft.functions.tokens import without_trailing
+
 # Runs of white space as the JDK's \s matches them.
 WHITESPACE_RUN = r"\s+"
 
@@ -25,9 +27,14 @@ def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def split_literal(line: Column, sep: str) -> Column:
     """Fields of a line split on a literal separator, trailing empty fields dropped as the JDK does."""
-    pat = re.escape(sep)
-    stripped = F.regexp_replace(line, f"(?:{pat})+\\z", "")
-    return F.split(stripped, pat, -1)
+    stripped = without_trailing(line, f"(?:{re.escape(sep[::-1])})+")
+    return F.split(stripped, re.escape(sep), -1)
+
+
+def whole_number(text: Column, kind: str, name: str) -> Column:
+    """``text`` as a number of type ``kind``; anything else raises an error that calls it ``name``."""
+    number = F.trim(text).try_cast(kind)
+    return F.when(number.isNull(), F.raise_error(F.concat(F.lit(f"bad {name}: "), F.coalesce(text, F.lit("<none>"))))).otherwise(number)
 
 
 def parse_delimited(lines: DataFrame, sep: str, fields: Mapping[str, tuple[int, str]], line_col: str = "line") -> DataFrame:
@@ -59,8 +66,8 @@ def scan_delimited(spark: SparkSession, path: str, sep: str, fields: Mapping[str
 
 def adjacency_ids(line: Column) -> Column:
     """The ids of an adjacency line as array<bigint>: trailing white space removed, split at runs."""
-    stripped = F.regexp_replace(line, WHITESPACE_RUN + r"\z", "")
-    return F.split(stripped, WHITESPACE_RUN, -1).cast("array<bigint>")
+    tokens = F.split(without_trailing(line, WHITESPACE_RUN), WHITESPACE_RUN, -1)
+    return F.transform(tokens, lambda t: whole_number(t, "bigint", "vertex id"))
 
 
 def adjacency_rows(lines: DataFrame, line_col: str = "line") -> DataFrame:
@@ -109,9 +116,9 @@ def parse_catalog(lines: DataFrame, sep: str, with_genres: bool, line_col: str =
 
     parts = split_literal(F.col(line_col), sep)
     kept = lines.select("*", parts.alias("_p")).where(F.size("_p") >= 2)
-    cols = [F.trim(F.col("_p")[0]).cast("bigint").alias("item_id"), F.col("_p")[1].alias("title")]
+    cols = [whole_number(F.col("_p")[0], "bigint", "item id").alias("item_id"), F.col("_p")[1].alias("title")]
     if with_genres:
-        flags = F.transform(F.slice("_p", 6, F.greatest(F.size("_p") - 5, F.lit(0))), lambda f: F.trim(f).cast("int"))
+        flags = F.transform(F.slice("_p", 6, F.greatest(F.size("_p") - 5, F.lit(0))), lambda f: whole_number(f, "int", "genre flag"))
         cols.append(flagged_positions(flags).alias("genres"))
     parsed = kept.select(*cols, F.col(order_col).alias("_o"))
     payload = F.struct("title", "genres") if with_genres else F.col("title")

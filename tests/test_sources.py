@@ -2,7 +2,9 @@ import pytest
 from pyspark.sql import Row
 
 from rowcraft.functions.catalog import flagged_positions
+from rowcraft.operators import similarity
 from rowcraft.operators import weather as W
+from rowcraft.sources import text
 from rowcraft.sources.csv import scan_csv_header, sink_csv_single
 from rowcraft.sources.text import scan_delimited, scan_item_catalog, scan_text_lines
 from tests.oracle import rows_of_spark
@@ -71,3 +73,27 @@ def test_precipitation_station_without_prcp_is_absent(spark):
         "station_id string, obs_date string, entry_type string, value int",
     )
     assert rows_of_spark(W.max_precipitation_by_station(df)) == [("A", 305, "A max precipitation: 305")]
+
+
+def test_a_bad_token_fails_whatever_the_ansi_setting(spark):
+    lines = spark.createDataFrame([("1 2 x3",)], "line string")
+    catalog = spark.createDataFrame([("one|Title|", 1)], "line string, n long")
+    before = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for ansi in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", ansi)
+            with pytest.raises(Exception, match="bad vertex id: x3"):
+                text.adjacency_edges(lines).collect()
+            with pytest.raises(Exception, match="bad item id: one"):
+                text.parse_catalog(catalog, "|", False, order_col="n").collect()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", before)
+
+
+def test_saved_pairs_are_in_key_order(spark, tmp_path):
+    sims = [(b, a, 0.5 + 1 / (a + b), a * b) for a in range(40) for b in range(a)]
+    rows = spark.createDataFrame(sims, "item_a long, item_b long, score double, strength long").repartition(7)
+    similarity.sink_similarities_text(rows, str(tmp_path / "pairs"))
+    parts = sorted(p for p in (tmp_path / "pairs").iterdir() if p.name.startswith("part-"))
+    saved = [line for p in parts for line in p.read_text().splitlines()]
+    assert saved == [f"(({a},{b}),({s!r},{n}))" for a, b, s, n in sorted(sims)]

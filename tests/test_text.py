@@ -1,6 +1,10 @@
+import time
+
 import pytest
 from pyspark.sql import Row
+from pyspark.sql import functions as F
 
+from rowcraft.functions.tokens import space_tokens, word_tokens
 from rowcraft.operators import text as T
 from rowcraft.plans import text as P
 from tests.oracle import assert_same, rows_of_spark, rows_of_sql
@@ -87,3 +91,13 @@ def test_distinct_words_book_without_words_gives_zero(spark):
     df = spark.createDataFrame([Row(book_id=1, line="..."), Row(book_id=1, line=" "), Row(book_id=2, line="x y x")])
     got = dict((r[0], (r[1], r[2])) for r in rows_of_spark(T.distinct_words_by_key(df, "book_id")))
     assert got == {1: (0, 0), 2: (3, 2)}
+
+
+def test_long_lines_take_time_in_proportion(spark):
+    line = "漢" * 100_000 + "a" + " " * 100_000 + "b" + "é" * 100_000
+    df = spark.createDataFrame([(line,)], "line string")
+    df.select(F.size(word_tokens(F.col("line")))).first()
+    began = time.perf_counter()
+    assert df.select(word_tokens(F.col("line"))).first()[0] == ["", "a", "b"]
+    assert df.select(F.size(space_tokens(F.col("line")))).first()[0] == 100_001
+    assert time.perf_counter() - began < 2
