@@ -31,6 +31,7 @@ JOBS = {
     "genre_popularity": movies.genre_popularity,
     "approx_distinct_raters": movies.approx_distinct_raters,
     "late_ratings_by_load_date": movies.late_ratings_by_load_date,
+    "catalog_near_duplicates": movies.catalog_near_duplicates,
     "word_counts_raw": text.word_counts_raw,
     "word_counts_normalized": text.word_counts_normalized,
     "word_counts_sorted": text.word_counts_sorted,
@@ -40,6 +41,7 @@ JOBS = {
     "approx_top_words": text.approx_top_words,
     "approx_distinct_words": text.approx_distinct_words,
     "line_substring_counts": text.line_substring_counts,
+    "lines_naming_people": text.lines_naming_people,
     "teenagers_sql": records.teenagers_sql,
     "friends_by_age": records.friends_by_age,
     "friends_by_name": records.friends_by_name,
@@ -50,6 +52,8 @@ JOBS = {
     "hotel_score_by_traveler_type": records.hotel_score_by_traveler_type,
     "hotel_traveler_pair_counts": records.hotel_traveler_pair_counts,
     "hotel_review_correlations": records.hotel_review_correlations,
+    "hotel_score_report": records.hotel_score_report,
+    "product_association_rules": records.product_association_rules,
     "max_temperature_by_station": weather.max_temperature_by_station,
     "max_precipitation_by_station": weather.max_precipitation_by_station,
     "station_temperature_extremes": weather.station_temperature_extremes,
@@ -58,6 +62,7 @@ JOBS = {
     "station_temperature_quantiles": weather.station_temperature_quantiles,
     "readings_quality_split": weather.readings_quality_split,
     "station_weekly_precipitation": weather.station_weekly_precipitation,
+    "station_heat_waves": weather.station_heat_waves,
     "similar_movies": similarity.similar_movies,
     "similar_movies_same_genre": similarity.similar_movies_same_genre,
     "similar_movies_by_genre_overlap": similarity.similar_movies_by_genre_overlap,
@@ -66,6 +71,8 @@ JOBS = {
     "most_co_rated_pairs": similarity.most_co_rated_pairs,
     "similarity_table_export": similarity.similarity_table_export,
     "approx_similar_movies": similarity.approx_similar_movies,
+    "similar_movie_pairs": similarity.similar_movie_pairs,
+    "recommendations_from_similar_movies": similarity.recommendations_from_similar_movies,
     "adjacency_text_ingest": graph.adjacency_text_ingest,
     "vertex_degrees": graph.vertex_degrees,
     "bfs_distances": graph.bfs_distances,
@@ -80,11 +87,13 @@ JOBS = {
     "recommendations_all_users": recommend.recommendations_all_users,
     "user_recommendations": recommend.user_recommendations,
     "similar_movies_by_factors": recommend.similar_movies_by_factors,
+    "recommender_tuning": recommend.recommender_tuning,
     "ratings_from_text": ingest.ratings_from_text,
     "catalog_from_text": ingest.catalog_from_text,
     "similar_movies_from_text": ingest.similar_movies_from_text,
     "ratings_dedup_load": loads.ratings_dedup_load,
     "latest_ratings_merge": loads.latest_ratings_merge,
+    "nightly_ratings_refresh": loads.nightly_ratings_refresh,
     "rating_histogram_stream": streams.rating_histogram_stream,
     "customer_spend_stream": streams.customer_spend_stream,
     "station_max_stream": streams.station_max_stream,

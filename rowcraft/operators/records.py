@@ -135,3 +135,22 @@ def review_correlations(reviews: DataFrame) -> DataFrame:
     stars = F.regexp_replace("hotel_stars", ",", ".").try_cast("double").alias("hotel_stars")
     values = reviews.select("review_id", *[stars if m == "hotel_stars" else m for m in REVIEW_MEASURES])
     return pair_correlations(values.groupBy("review_id").agg(*[F.max(m).alias(m) for m in REVIEW_MEASURES]), REVIEW_MEASURES)
+
+
+def score_report(reviews: DataFrame) -> DataFrame:
+    """[hotel, traveler_type, period_of_stay, n_reviews, avg_score] with every subtotal; a null stands for all values together.
+
+    Copies of a review count once.  Types other than the five known ones, null
+    included, are 'Unknown'.
+    """
+    kind = F.lower(_strip(F.col("traveler_type")))
+    known = F.create_map(*[F.lit(x) for name in TRAVELER_TYPES for x in (name.lower(), name)])
+    once = reviews.dropDuplicates(["review_id"]).select(
+        _strip(F.col("hotel_name")).alias("hotel"),
+        F.coalesce(F.try_element_at(known, F.coalesce(kind, F.lit(""))), F.lit("Unknown")).alias("traveler_type"),
+        "period_of_stay",
+        "score",
+    )
+    return once.cube("hotel", "traveler_type", "period_of_stay").agg(
+        F.count(F.lit(1)).alias("n_reviews"), F.avg("score").alias("avg_score")
+    )

@@ -4,7 +4,7 @@ tenths of a millimetre for PRCP."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from rowcraft.functions.formatting import report_line
@@ -115,3 +115,21 @@ def weekly_precipitation(weather: DataFrame) -> DataFrame:
     return daily.groupBy("station_id", week.alias("week_start")).agg(
         F.sum("_v").cast("long").alias("total_prcp"), F.count(F.lit(1)).alias("n_days")
     )
+
+
+def heat_waves(weather: DataFrame, min_value: int = 300, min_days: int = 3) -> DataFrame:
+    """[station_id, start_date, end_date, n_days, max_temp_f]: unbroken runs of days with a TMAX of ``min_value`` or more.
+
+    Readings that failed a quality check and days that are not in the calendar do not
+    count.  Consecutive days have equal differences between date and row number.
+    """
+    day = F.when(F.col("obs_date").rlike(r"^\d{8}$"), F.try_to_date("obs_date", "yyyyMMdd")).alias("day")
+    tmax = weather.where((F.col("entry_type") == "TMAX") & F.col("q_flag").isNull() & (F.col("value") >= min_value))
+    hot = tmax.select("station_id", day, "value").where("day is not null").groupBy("station_id", "day").agg(F.max("value").alias("value"))
+    place = F.row_number().over(Window.partitionBy("station_id").orderBy("day"))
+    runs = hot.withColumn("_run", F.unix_date("day") - place).groupBy("station_id", "_run").agg(
+        F.min("day").alias("start_date"), F.max("day").alias("end_date"), F.count(F.lit(1)).cast("int").alias("n_days"), F.max("value").alias("_v")
+    )
+    return runs.where(F.col("n_days") >= min_days).select(
+        "station_id", "start_date", "end_date", "n_days", to_f(F.col("_v")).alias("max_temp_f")
+    )

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rowcraft.functions.catalog import current_titles
 from rowcraft.operators import ratings as R
+from rowcraft.operators.near_titles import near_duplicate_movies
 from rowcraft.sources.tables import read_table
 
 
@@ -156,3 +157,8 @@ WITH d AS (SELECT load_date, CAST(load_date - CAST(timezone('UTC', rated_at) AS
 SELECT load_date, count(*) AS n_rows, count(*) FILTER (WHERE delay >= 2) AS n_late, max(delay) AS max_delay_days
 FROM d GROUP BY load_date
 """
+
+
+def catalog_near_duplicates(spark: SparkSession, data_dir: str, max_edits: int = 2) -> DataFrame:
+    """Movies whose titles differ by a few letters, and how their ratings are split."""
+    return near_duplicate_movies(read_table(spark, data_dir, "movies"), read_table(spark, data_dir, "ratings"), max_edits)

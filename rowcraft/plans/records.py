@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowcraft.operators import baskets
 from rowcraft.operators import records as O
 from rowcraft.session import work_path
 from rowcraft.sources.csv import scan_csv_header, sink_csv_single
@@ -149,3 +150,28 @@ ranked AS (SELECT *, rank() OVER (PARTITION BY measure_a, measure_b ORDER BY x)
                      + (count(*) OVER (PARTITION BY measure_a, measure_b, y) - 1) / 2 AS ry FROM paired)
 SELECT measure_a, measure_b, count(*) AS n, corr(x, y) AS pearson, corr(rx, ry) AS spearman FROM ranked GROUP BY 1, 2
 """
+
+
+def hotel_score_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
+    """Review counts and mean scores by hotel, traveler type and season with all subtotals, saved as one CSV file at ``out``."""
+    out = out or f"{work_path(spark, 'hotel_score_report')}/report"
+    sink_csv_single(O.score_report(read_table(spark, data_dir, "hotel_reviews")), out)
+    kinds = "hotel string, traveler_type string, period_of_stay string, n_reviews long, avg_score double"
+    return spark.read.schema(kinds).option("header", True).csv(out)
+
+
+HOTEL_SCORE_REPORT_SQL = """
+WITH once AS (SELECT DISTINCT ON (review_id) trim(hotel_name) AS hotel, lower(trim(traveler_type)) AS t, period_of_stay, score
+              FROM hotel_reviews),
+typed AS (SELECT hotel, CASE WHEN t IN ('couples', 'families', 'friends', 'business', 'solo')
+                             THEN upper(t[1]) || t[2:] ELSE 'Unknown' END AS traveler_type, period_of_stay, score FROM once)
+SELECT hotel, traveler_type, period_of_stay, count(*) AS n_reviews, avg(score) AS avg_score
+FROM typed GROUP BY CUBE (hotel, traveler_type, period_of_stay)
+"""
+
+
+def product_association_rules(
+    spark: SparkSession, data_dir: str, min_support: float = 0.1, min_confidence: float = 0.5
+) -> DataFrame:
+    """Which products customers buy along with others, as rules of products bought and one more."""
+    return baskets.association_rules(read_table(spark, data_dir, "purchases"), min_support, min_confidence)

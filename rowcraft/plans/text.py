@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowcraft.operators import names as N
 from rowcraft.operators import text as T
 from rowcraft.sources.tables import read_table
 
@@ -118,3 +119,15 @@ SELECT book_id, CAST(row_number() OVER (PARTITION BY book_id ORDER BY score DESC
        word, score, n, n_books FROM ranked
 QUALIFY rank <= 10
 """
+
+
+def lines_naming_people(spark: SparkSession, data_dir: str) -> DataFrame:
+    """[book_id, line_no, name]: which book lines hold the name of someone in the list of people."""
+    lines = read_table(spark, data_dir, "book_lines").select("book_id", "line_no", "line")
+    return N.lines_with_names(lines, N.distinct_names(read_table(spark, data_dir, "people")))
+
+
+LINES_NAMING_PEOPLE_SQL = r"""
+WITH names AS (SELECT DISTINCT regexp_replace(name, '^\s+|\s+$', '', 'g') AS name FROM people)
+SELECT book_id, line_no, name FROM book_lines JOIN names ON contains(line, name) WHERE name <> ''
+"""

@@ -118,3 +118,19 @@ SELECT station_id, CAST(date_trunc('week', strptime(obs_date, '%Y%m%d')) AS DATE
        CAST(sum(v) AS BIGINT) AS total_prcp, count(*) AS n_days
 FROM daily GROUP BY 1, 2
 """
+
+
+def station_heat_waves(spark: SparkSession, data_dir: str, min_value: int = 300, min_days: int = 3) -> DataFrame:
+    """Each station's heat waves: runs of at least ``min_days`` hot days, with their length and peak."""
+    return W.heat_waves(read_table(spark, data_dir, "readings"), min_value, min_days)
+
+
+STATION_HEAT_WAVES_SQL = """
+WITH hot AS (SELECT station_id, CAST(try_strptime(obs_date, '%Y%m%d') AS DATE) AS day, max(value) AS value FROM readings
+             WHERE entry_type = 'TMAX' AND q_flag IS NULL AND value >= 300 AND try_strptime(obs_date, '%Y%m%d') IS NOT NULL
+             GROUP BY 1, 2),
+runs AS (SELECT *, day - CAST(row_number() OVER (PARTITION BY station_id ORDER BY day) AS INTEGER) AS run FROM hot)
+SELECT station_id, min(day) AS start_date, max(day) AS end_date, CAST(count(*) AS INTEGER) AS n_days,
+       round(CAST(max(value) AS DOUBLE) * 0.1 * 9 / 5 + 32, 2) AS max_temp_f
+FROM runs GROUP BY station_id, run HAVING count(*) >= 3
+"""
