@@ -83,6 +83,7 @@ JOBS = {
     "connected_components": graph.connected_components,
     "vertex_triangles": graph.vertex_triangles,
     "vertex_page_rank": graph.vertex_page_rank,
+    "strongest_chains": graph.strongest_chains,
     "als_model_factors": recommend.als_model_factors,
     "recommendations_all_users": recommend.recommendations_all_users,
     "user_recommendations": recommend.user_recommendations,

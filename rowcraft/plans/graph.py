@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rowcraft.operators import chains as C
 from rowcraft.operators import graph as G
 from rowcraft.session import work_path
 from rowcraft.sources.tables import read_table
@@ -159,3 +160,8 @@ def vertex_page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vertex's importance by the importance of those linking to it."""
     lines = read_table(spark, data_dir, "graph_lines")
     return G.page_rank(spark, adjacency_edges(lines), adjacency_rows(lines))
+
+
+def strongest_chains(spark: SparkSession, data_dir: str, source: int = 5306) -> DataFrame:
+    """The strongest chain of co-appearances from one vertex to every other, where frequent links cost less."""
+    return C.strongest_chains(spark, _edges(spark, data_dir), source)
