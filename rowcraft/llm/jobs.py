@@ -33,7 +33,8 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """[doc_id, held_out, lang_pred, score]: each document's language, learned from three quarters of the labelled ones.
 
     ``held_out`` marks the quarter that the network never saw.  Texts without a
-    letter are ``und``.
+    letter are ``und``, and so are all texts if no document has a language to learn
+    from.  Repeated rows are judged alike; an empty table gives no rows.
     """
     docs = read_table(spark, data_dir, "documents")
     net = language.train_on(docs.where(fold(4) != 2))

@@ -121,11 +121,12 @@ def train(
     return net
 
 
-def train_on(docs: DataFrame, sample: int = 4_000, **options) -> Network:
+def train_on(docs: DataFrame, sample: int = 4_000, **options) -> Network | None:
     """Train on at most ``sample`` documents with a ``lang``, chosen by a hash of their id.
 
     Each gives one window from its middle and a short piece of it, so that short
-    texts are known too.  Rows with a null lang or text are not used.
+    texts are known too.  Rows with a null lang or text are not used; if no others are
+    left, there is no network.
     """
     known = docs.where("lang is not null and text is not null")
     # Only a piece of each text is sorted and sent to the driver.
@@ -136,8 +137,6 @@ def train_on(docs: DataFrame, sample: int = 4_000, **options) -> Network:
     if share < 1:
         rows = rows.where(F.col("h") < int(2**64 * share) - 2**63)
     rows = rows.orderBy("h", "lang", "text").limit(sample).collect()
-    if not rows:
-        raise ValueError("no document has a text and a language to learn from")
     rng = np.random.default_rng(1)
     texts, labels = [], []
     for r in rows:
@@ -148,11 +147,16 @@ def train_on(docs: DataFrame, sample: int = 4_000, **options) -> Network:
             if piece.strip():
                 texts.append(piece)
                 labels.append(r.lang)
-    return train(windows(texts)[0], labels, **options)
+    return train(windows(texts)[0], labels, **options) if texts else None
 
 
-def language(text: Column, net: Network) -> Column:
-    """struct<lang, score>: the likeliest language of a whole text and its probability."""
+def language(text: Column, net: Network | None) -> Column:
+    """struct<lang, score>: the likeliest language of a whole text and its probability.
+
+    Without a network every text is ``und`` with score 0.
+    """
+    if net is None:
+        return F.struct(F.lit("und").alias("lang"), F.lit(0.0).alias("score"))
 
     @F.arrow_udf("struct<lang:string,score:double>")
     def predict(texts: pa.Array) -> pa.Array:

@@ -264,3 +264,11 @@ def test_language_on_held_out_texts():
     net = language.train(language.windows([t.encode() for t in texts[:200]])[0], langs[:200], epochs=4)
     names, scores = net.predict([*texts[200:], None, "123 !", ""])
     assert names == [*langs[200:], "und", "und", "und"] and ((0 <= scores) & (scores <= 1)).all()
+
+
+def test_without_known_languages_all_texts_are_undetermined(spark, tmp_path):
+    schema = "doc_id long, text string, lang string"
+    for name, rows in {"empty": [], "unknown": [(1, "some text", None), (2, None, "en"), (3, " ", "en")]}.items():
+        spark.createDataFrame(rows, schema).write.parquet(f"{tmp_path}/{name}/documents.parquet")
+        got = jobs.document_languages(spark, f"{tmp_path}/{name}").collect()
+        assert sorted((r.doc_id, r.lang_pred, r.score) for r in got) == [(i, "und", 0.0) for i, _, _ in rows]
