@@ -118,7 +118,8 @@ def parsed(argv: list[str] | None = None) -> tuple[str, list[str], dict[str, obj
         for o in options:
             needed = o.default is inspect.Parameter.empty or o.name in NEEDED
             many = isinstance(o.default, tuple)
-            kind = {"type": type(o.default) if isinstance(o.default, (int, float)) else str, "nargs": "+" if many else None}
+            one = o.default[0] if many and o.default else o.default
+            kind = {"type": type(one) if isinstance(one, (int, float)) else str, "nargs": "+" if many else None}
             if isinstance(o.default, bool):
                 kind = {"action": argparse.BooleanOptionalAction}
             elif o.name in NEEDED:

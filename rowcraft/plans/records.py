@@ -152,12 +152,12 @@ SELECT measure_a, measure_b, count(*) AS n, corr(x, y) AS pearson, corr(rx, ry)
 """
 
 
-def hotel_score_report(spark: SparkSession, data_dir: str, out: str | None = None) -> DataFrame:
-    """Review counts and mean scores by hotel, traveler type and season with all subtotals, saved as one CSV file at ``out``."""
-    out = out or f"{work_path(spark, 'hotel_score_report')}/report"
-    sink_csv_single(O.score_report(read_table(spark, data_dir, "hotel_reviews")), out)
+def hotel_score_report(spark: SparkSession, data_dir: str, report: str | None = None) -> DataFrame:
+    """Review counts and mean scores by hotel, traveler type and season with all subtotals, saved as one CSV file in ``report``."""
+    report = report or f"{work_path(spark, 'hotel_score_report')}/report"
+    sink_csv_single(O.score_report(read_table(spark, data_dir, "hotel_reviews")), report)
     kinds = "hotel string, traveler_type string, period_of_stay string, n_reviews long, avg_score double"
-    return spark.read.schema(kinds).option("header", True).csv(out)
+    return spark.read.schema(kinds).option("header", True).csv(report)
 
 
 HOTEL_SCORE_REPORT_SQL = """

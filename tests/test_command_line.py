@@ -14,3 +14,7 @@ def test_options_are_the_jobs_parameters():
 def test_wrong_command_lines_end_before_spark_starts(line):
     with pytest.raises(SystemExit):
         parsed(line)
+
+
+def test_lists_of_numbers_are_numbers():
+    assert parsed(["recommender_tuning", "d", "--regs", "0.1", "1"])[2] == {"regs": [0.1, 1.0]}
