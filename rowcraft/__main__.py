@@ -101,6 +101,7 @@ JOBS = {
     "word_count_stream": streams.word_count_stream,
     "movie_daily_counts_stream": streams.movie_daily_counts_stream,
     "most_rated_movies_stream": streams.most_rated_movies_stream,
+    "rating_sessions_stream": streams.rating_sessions_stream,
 }
 
 NEEDED = {"anchor", "user_id"}

@@ -19,7 +19,9 @@ from rowcraft.functions.units import tenths_celsius_to_fahrenheit, utc_date
 from rowcraft.functions.catalog import with_titles
 from rowcraft.operators.ranking import top_k
 from rowcraft.session import work_path
+from rowcraft.sources.published import Published
 from rowcraft.sources.tables import read_table, table_path
+from rowcraft.streaming import sessions
 from rowcraft.streaming.keyed import read_keyed, run_available, stream_parquet
 
 
@@ -112,3 +114,21 @@ def most_rated_movies_stream(spark: SparkSession, data_dir: str, k: int = 10, ro
     titles = current_titles(read_table(spark, data_dir, "movies"))
     head = top_k(counts, [F.desc("n"), F.asc("item_id")], k)
     return with_titles(head, titles).select("rank", "item_id", "title", "n").orderBy("rank")
+
+
+def rating_sessions_stream(spark: SparkSession, data_dir: str, root: str | None = None) -> DataFrame:
+    """Each user's runs of ratings less than 30 minutes apart, corrected as late ratings arrive."""
+    root = root or work_path(spark, "rating_sessions_stream")
+    sessions.keep_sessions(stream_parquet(spark, table_path(data_dir, "ratings")), f"{root}/table", f"{root}/checkpoint")
+    return Published(spark, f"{root}/table").read("sessions", sessions.SESSIONS)
+
+
+RATING_SESSIONS_STREAM_SQL = """
+WITH r AS (SELECT DISTINCT user_id, item_id, rating, rated_at FROM ratings),
+gaps AS (SELECT *, lag(rated_at) OVER w AS before FROM r WINDOW w AS (PARTITION BY user_id ORDER BY rated_at)),
+runs AS (SELECT *, count(*) FILTER (before IS NULL OR rated_at - before >= INTERVAL 30 MINUTE)
+                   OVER (PARTITION BY user_id ORDER BY rated_at) AS run FROM gaps)
+SELECT user_id, min(rated_at) AS started_at, max(rated_at) AS ended_at, count(*) AS n_ratings,
+       count(DISTINCT item_id) AS n_movies
+FROM runs GROUP BY user_id, run
+"""
