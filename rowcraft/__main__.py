@@ -89,6 +89,7 @@ JOBS = {
     "user_recommendations": recommend.user_recommendations,
     "similar_movies_by_factors": recommend.similar_movies_by_factors,
     "recommender_tuning": recommend.recommender_tuning,
+    "recommender_comparison": recommend.recommender_comparison,
     "ratings_from_text": ingest.ratings_from_text,
     "catalog_from_text": ingest.catalog_from_text,
     "similar_movies_from_text": ingest.similar_movies_from_text,
