@@ -11,11 +11,11 @@ graph, and from every vector found in or just outside the range it expands to al
 of that one's neighbours, until nothing new turns up.  What is found is verified in
 double precision.
 
-An audit compares a sample of vectors with all others by brute force; the sample grows
-until it has enough links to judge by.  If the graphs missed too many of them, the
-work is repeated with twice the overlap.  Where that does not help, as in groups that
-fill many clusters, or where links are too rare for an audit, all pairs of vectors of
-a label are compared, in blocks.
+An audit compares a sample of vectors with all others by brute force.  As links may be
+rare, probes take part in the search: near copies of some vectors, which count for no
+result but each have a link to be found.  If the graphs missed too many links, the work is
+repeated with twice the overlap.  Where that does not help, as in groups that fill many
+clusters, all pairs of vectors of a label are compared, in blocks.
 """
 
 from __future__ import annotations
@@ -24,16 +24,15 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from rowcraft.llm.groups import Groups
-from rowcraft.operators.components import component_labels
+from rowcraft.operators.components import HOT_ROWS, component_labels
+from rowcraft.operators.skew import look_up
 from rowcraft.session import work_path
 
 NEAR, RANDOM, LINES, ALPHA = 40, 12, 6, 1.2
-# Links to unequal vectors that an audit needs to judge a search.
-ENOUGH = 100
 
 
 def unit(vectors: np.ndarray) -> np.ndarray:
@@ -165,12 +164,13 @@ def _searched(dealt: DataFrame, least: float) -> DataFrame:
         for own in pdf["edges"]:
             at = np.minimum(np.searchsorted(ids, own), len(ids) - 1)
             edges.append(at[ids[at] == own])
-        links, groups = copies - 1, Groups(len(ids))
+        links, groups = np.maximum(copies - 1, 0), Groups(len(ids))
         for q, node in found_in_range(exact.astype(np.float32), edges, np.flatnonzero(pdf["home"]), least - 1e-4):
             for i in range(0, len(q), 65_536):
                 a, b = q[i : i + 65_536], node[i : i + 65_536]
                 true = (np.einsum("ij,ij->i", exact[a], exact[b]) >= least) & (a != b)
                 np.add.at(links, a[true], copies[b[true]])
+                true &= (copies[a] > 0) & (copies[b] > 0)
                 groups.link(a[true], b[true])
         home = pdf["home"].to_numpy()
         moved, root = groups.links()
@@ -210,9 +210,21 @@ def _compared(merged: DataFrame, least: float, block: int = 4_000) -> DataFrame:
     return cells.applyInPandas(compare, "rep long, n_links long, src long, dst long")
 
 
-def _audited(merged: DataFrame, found: DataFrame, least: float, sample: int) -> tuple[float, int]:
-    """Share of the true links of ``sample`` vectors that were found, and how many of these lead to unequal vectors."""
-    picked = merged.orderBy(F.xxhash64("rep", F.lit(1)), "rep").limit(sample).collect()
+def probes(picked: list[Row], least: float, first_id: int, seed: int = 3) -> list[tuple]:
+    """Rows like ``picked``, each with a cosine between ``least`` and 1 to its original, no copies and an own ``rep``."""
+    rng, out = np.random.default_rng(seed), []
+    for i, r in enumerate(picked):
+        x = unit(np.array([r.embedding], np.float64))[0]
+        aside = rng.normal(size=len(x))
+        aside -= (aside @ x) * x
+        like = least + (1 - least) * rng.uniform(0.05, 0.95)
+        moved = like * x + (1 - like**2) ** 0.5 * aside / max(np.linalg.norm(aside), 1e-9) if len(x) > 1 else x
+        out.append((r.label, r.dims, first_id + i, 0, moved.tolist()))
+    return out
+
+
+def _audited(merged: DataFrame, found: DataFrame, picked: list[Row], least: float) -> float:
+    """Share of the true links of the ``picked`` rows, some of them probes, that were found."""
     asked: dict[tuple, tuple] = {}
     for key in {(r.label, r.dims) for r in picked}:
         own = [r for r in picked if (r.label, r.dims) == key]
@@ -227,16 +239,18 @@ def _audited(merged: DataFrame, found: DataFrame, least: float, sample: int) ->
                     parts = [slice(i, i + 1_000) for i in range(0, len(own), 1_000)]
                     yield pd.DataFrame({"rep": ids, "n": sum((x @ others[p].T >= least) @ copies[p] for p in parts)})
 
-    true = {r.rep: r.n - 1 for r in merged.mapInPandas(run, "rep long, n long").groupBy("rep").agg(F.sum("n").alias("n")).collect()}
+    itself = {r.rep: min(r.copies, 1) for r in picked}
+    true = merged.mapInPandas(run, "rep long, n long").groupBy("rep").agg(F.sum("n").alias("n")).collect()
+    true = {r.rep: r.n - itself[r.rep] for r in true}
     asked_for = found.sparkSession.createDataFrame([(rep,) for rep in true], "rep long")
     got = found.join(F.broadcast(asked_for), "rep").select("rep", "n_links").collect()
     every = sum(true.values())
-    share = sum(min(r.n_links, true[r.rep]) for r in got) / every if every else 1.0
-    return share, every - sum(r.copies - 1 for r in picked)
+    return sum(min(r.n_links, true[r.rep]) for r in got) / every if every else 1.0
 
 
 def near_duplicate_vectors(
-    spark: SparkSession, vectors: DataFrame, least: float = 0.93, cluster: int = 2_000, recall: float = 0.97, sample: int = 500
+    spark: SparkSession, vectors: DataFrame, least: float = 0.93, cluster: int = 2_000, recall: float = 0.97, sample: int = 500,
+    hot_rows: int = HOT_ROWS,
 ) -> DataFrame:
     """[vec_id, n_links, component, recall]: links to other vectors with a cosine of ``least`` or more.
 
@@ -245,28 +259,27 @@ def near_duplicate_vectors(
     are not compared.  A vector that is null, empty, zero, or holds a null or
     non-finite number links with nothing, nor does one with a null label; it is its
     own component.  Equal vectors are linked.  ``recall`` is the audited share of
-    true links found.  It is at least ``recall``: the search widens up to 48 clusters
-    for each vector, then all pairs are compared.  They are also compared if the
-    largest audit, of 16 times ``sample`` vectors, has under ``ENOUGH`` links; in a
-    large table with hardly any links this takes time with the square of a label's size.
+    true links found, those of the probes included.  It is at least ``recall``: the search
+    widens up to 48 clusters for each vector, then all pairs are compared.
     """
     root = work_path(spark, "embeddings")
     # Summed rows of equal vectors are stored, so all steps see the same representatives.
     _merged_vectors(vectors).write.parquet(f"{root}/merged")
     merged = spark.read.parquet(f"{root}/merged")
-    total, most, overlap = merged.count(), 16 * sample, 3
+    # The sample's size is fixed, so its vectors may pass through the driver.
+    picked = merged.orderBy(F.xxhash64("rep", F.lit(1)), "rep").limit(sample).collect()
+    highest = merged.agg(F.max("rep")).first()[0]
+    planted = spark.createDataFrame(probes(picked, least, (highest or 0) + 1), merged.schema)
+    picked += planted.collect()
+    searched, overlap = merged.unionByName(planted), 3
     while True:
-        _searched(_dealt(merged, cluster, overlap), least).write.parquet(f"{root}/found={overlap}")
+        _searched(_dealt(searched, cluster, overlap), least).write.parquet(f"{root}/found={overlap}")
         found = spark.read.parquet(f"{root}/found={overlap}")
         counts = found.where("rep is not null")
-        share, seen = _audited(merged, counts, least, sample)
-        while seen < ENOUGH and sample < min(total, most):
-            sample = min(4 * sample, most)
-            share, seen = _audited(merged, counts, least, sample)
-        judged = seen >= ENOUGH or sample >= total
-        if judged and share >= recall:
+        share = _audited(merged, counts, picked, least)
+        if share >= recall:
             break
-        if not judged or overlap >= 48:
+        if overlap >= 48:
             _compared(merged, least).write.parquet(f"{root}/compared")
             found = spark.read.parquet(f"{root}/compared")
             others = found.where("rep is not null").groupBy("rep").agg(F.sum("n_links").alias("_n"))
@@ -276,10 +289,12 @@ def near_duplicate_vectors(
         overlap *= 2
     labels = component_labels(spark, found.where("src is not null").select("src", "dst"))
     known = counts.select("rep", "n_links").join(labels.withColumnRenamed("vertex", "rep"), "rep", "left")
+    same = F.struct("label", "embedding").alias("_same")
     by_vector = merged.join(known, "rep").select(
-        "label", "embedding", "n_links", F.coalesce("component", "rep").alias("component")
+        same, "n_links", F.coalesce("component", "rep").alias("component")
     )
-    out = vectors.select("vec_id", "embedding", "label").join(by_vector, ["label", "embedding"], "left")
+    rows = vectors.select("vec_id", same)
+    out = look_up(rows, by_vector, "_same", F.col("vec_id"), hot_rows, rows.count())
     return out.select(
         "vec_id",
         F.coalesce("n_links", F.lit(0)).cast("long").alias("n_links"),

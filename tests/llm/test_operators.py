@@ -233,6 +233,32 @@ def test_dense_groups_over_many_clusters_are_linked_whole(spark):
     assert {(r.component, r.recall) for r in got} == {(0, 1.0)}
 
 
+def test_rare_links_are_found_without_comparing_all_pairs(spark, monkeypatch):
+    def fail(*args):
+        raise AssertionError("all pairs were compared")
+
+    monkeypatch.setattr(embeddings, "_compared", fail)
+    rng = np.random.default_rng(11)
+    x = rng.normal(size=(6_000, 32))
+    x[:20] = x[20:40] + 0.2 * rng.normal(size=(20, 32))
+    x[100:400] = x[100]  # one vector that many rows hold
+    table = spark.createDataFrame([(i, v.tolist(), 0) for i, v in enumerate(x)], "vec_id long, embedding array<double>, label int")
+    got = {r.vec_id: r for r in embeddings.near_duplicate_vectors(spark, table, 0.93, cluster=200, sample=100, hot_rows=50).collect()}
+    unit = embeddings.unit(x)
+    true = (unit @ unit.T >= 0.93).sum(axis=1) - 1
+    assert len(got) == len(x) and all(r.n_links <= true[i] for i, r in got.items())
+    assert sum(got[i].n_links for i in range(40)) >= 0.9 * true[:40].sum() > 0
+    assert all(got[i].n_links == true[i] and got[i].component == 100 for i in range(100, 400))
+
+
+def test_vectors_without_anything_to_compare(spark):
+    kinds = "vec_id long, embedding array<double>, label int"
+    assert embeddings.near_duplicate_vectors(spark, spark.createDataFrame([], kinds)).collect() == []
+    odd = [(1, None, 0), (2, [0.0, 0.0], 0), (3, [1.0, None], 0), (4, [1.0, 2.0], None), (5, [1.0, float("nan")], 0)]
+    got = embeddings.near_duplicate_vectors(spark, spark.createDataFrame(odd, kinds)).collect()
+    assert sorted((r.vec_id, r.n_links, r.component) for r in got) == [(i, 0, i) for i in range(1, 6)]
+
+
 def test_block_comparison_equals_brute_force(spark):
     rng = np.random.default_rng(10)
     x = np.repeat(rng.normal(size=(40, 8)), 3, axis=0) + rng.normal(scale=0.1, size=(120, 8))
