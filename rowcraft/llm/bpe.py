@@ -26,13 +26,16 @@ BORDER = re.compile(r"(?<=\S)[ \t\r\n]")
 
 
 class Codec:
-    """Encodes and decodes by the ranks of a vocabulary, without special tokens."""
+    """Encodes and decodes by the ranks of a vocabulary, without special tokens.
 
-    def __init__(self, ranks: bytes, pattern: str = PATTERN, leaf: int = 4_096):
+    Up to ``leaf`` characters are encoded at once; windows reach ``width`` characters to both sides at first.
+    """
+
+    def __init__(self, ranks: bytes, pattern: str = PATTERN, leaf: int = 512, width: int = 16):
         pairs = (line.split() for line in ranks.splitlines() if line)
         table = {base64.b64decode(token): int(rank) for token, rank in pairs}
         self.tokens = {rank: token for token, rank in table.items()}
-        self.leaf = leaf
+        self.leaf, self.width = leaf, width
         self.once = tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=table, special_tokens={}).encode_ordinary
 
     def encode(self, text: str) -> list[int]:
@@ -44,10 +47,9 @@ class Codec:
         redone_left, redone_right = len(self.once(text[a:mid])), len(self.once(text[mid:b]))
         return left[: len(left) - redone_left] + self.once(text[a:b]) + right[redone_right:]
 
-    @staticmethod
-    def window(text: str, mid: int) -> tuple[int, int]:
+    def window(self, text: str, mid: int) -> tuple[int, int]:
         """The nearest places on either side of ``mid`` where tokens end whatever surrounds them."""
-        width = 64
+        width = self.width
         while True:
             low, high = max(0, mid - width), min(len(text), mid + width)
             before = [m.start() for m in BORDER.finditer(text, low, mid)]
