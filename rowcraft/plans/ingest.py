@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from rowcraft.operators.similarity import similar_items
+from rowcraft.session import work_path
 from rowcraft.sources.text import scan_delimited, scan_item_catalog
 
 # Positional fields of a rating record: user, movie, rating (a timestamp may follow).
@@ -38,6 +39,9 @@ def similar_movies_from_text(
 ) -> DataFrame:
     """Anchor similarity over '::'-separated rating and catalog text files: the cluster preset
     keeps the top 50 with stricter support (more than 1000 co-rating rows)."""
-    ratings = ratings_from_text(spark, ratings_uri, sep)
+    # The text is parsed once, as the ratings are read several times.
+    parsed = f"{work_path(spark, 'similar_movies_from_text')}/ratings"
+    ratings_from_text(spark, ratings_uri, sep).write.parquet(parsed)
+    ratings = spark.read.parquet(parsed)
     titles = scan_item_catalog(spark, catalog_uri, sep, with_genres=False)
     return similar_items(ratings, titles, anchor, k, score_above, strength_above)

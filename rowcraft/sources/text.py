@@ -27,7 +27,8 @@ def scan_text_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def split_literal(line: Column, sep: str) -> Column:
     """Fields of a line split on a literal separator, trailing empty fields dropped as the JDK does."""
-    stripped = without_trailing(line, f"(?:{re.escape(sep[::-1])})+")
+    # Few lines end with a separator, and only those have anything to drop.
+    stripped = F.when(line.endswith(sep), without_trailing(line, f"(?:{re.escape(sep[::-1])})+")).otherwise(line)
     return F.split(stripped, re.escape(sep), -1)
 
 
@@ -52,7 +53,8 @@ def parse_delimited(lines: DataFrame, sep: str, fields: Mapping[str, tuple[int,
         if typ == "string":
             value = F.when(raw.isNull(), F.raise_error(F.lit(f"missing field {name}"))).otherwise(raw)
         else:
-            parsed = F.regexp_replace(raw, r"^\s+|\s+$", "").try_cast(typ)
+            # White space is looked for only where the plain text is no number.
+            parsed = F.coalesce(raw.try_cast(typ), F.regexp_replace(raw, r"^\s+|\s+$", "").try_cast(typ))
             message = F.concat(F.lit(f"bad or missing {name}: "), F.coalesce(raw, F.lit("<none>")), F.lit(" in: "), F.col(line_col))
             value = F.when(parsed.isNull(), F.raise_error(message)).otherwise(parsed)
         cols.append(value.alias(name))

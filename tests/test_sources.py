@@ -4,6 +4,7 @@ from pyspark.sql import Row
 from rowcraft.functions.catalog import flagged_positions
 from rowcraft.operators import similarity
 from rowcraft.operators import weather as W
+from rowcraft.plans.ingest import similar_movies_from_text
 from rowcraft.sources import text
 from rowcraft.sources.csv import scan_csv_header, sink_csv_single
 from rowcraft.sources.text import scan_delimited, scan_item_catalog, scan_text_lines
@@ -97,3 +98,13 @@ def test_saved_pairs_are_in_key_order(spark, tmp_path):
     parts = sorted(p for p in (tmp_path / "pairs").iterdir() if p.name.startswith("part-"))
     saved = [line for p in parts for line in p.read_text().splitlines()]
     assert saved == [f"(({a},{b}),({s!r},{n}))" for a, b, s, n in sorted(sims)]
+
+
+def test_similar_movies_parse_the_ratings_once(spark, tmp_path):
+    (tmp_path / "ratings").mkdir()
+    lines = [f"{user}::{item}::{1 + (user + item) % 2}::0" for user in range(9) for item in (1, 2)]
+    (tmp_path / "ratings" / "part").write_text("\n".join(lines))
+    (tmp_path / "movies").write_text("1::One::Drama\n2::Two::Drama")
+    found = similar_movies_from_text(spark, f"{tmp_path}/ratings", f"{tmp_path}/movies", 1, score_above=0.1, strength_above=8)
+    (tmp_path / "ratings" / "part").write_text("no rating")
+    assert [(r.item_id, r.title, r.strength) for r in found.collect()] == [(2, "Two", 9)]
