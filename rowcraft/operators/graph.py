@@ -294,18 +294,17 @@ def page_rank(
     the rest of the steps could then change none by more than ``tolerance``.
     """
     root = work_path(spark, "page_rank")
-    out = edges.groupBy(F.col("src").alias("vertex")).agg(F.count(F.lit(1)).alias("_out"))
-    vertices = materialize(all_vertices(edges, heads).join(out, "vertex", "left"), f"{root}/vertices")
-    total = vertices.count()
-    if total == 0:
-        return vertices.select("vertex", F.lit(0.0).alias("page_rank"))
-    base = (1 - damping) / total
-    ranks, moved, step = vertices.withColumn("page_rank", F.lit(1.0 / total)), 1.0, 0
     with stored_links(spark, edges, f"{root}/links", hub_links) as (links, hubs):
+        out = links.groupBy(F.col("src").alias("vertex")).agg(F.sum("n").alias("_out"))
+        vertices = materialize(all_vertices(links, heads).join(out, "vertex", "left"), f"{root}/vertices")
+        total, n_idle = vertices.agg(F.count(F.lit(1)), F.count_if(F.col("_out").isNull())).first()
+        if total == 0:
+            return vertices.select("vertex", F.lit(0.0).alias("page_rank"))
+        base = (1 - damping) / total
+        ranks, idle, moved, step = vertices.withColumn("page_rank", F.lit(1.0 / total)), n_idle / total, 1.0, 0
         hub_parts = None if hubs is None else hubs.withColumnRenamed("src", "vertex")
         while moved > tolerance * base:
             step += 1
-            idle = ranks.where(F.col("_out").isNull()).agg(F.coalesce(F.sum("page_rank"), F.lit(0.0))).first()[0]
             share = ranks.where(F.col("_out").isNotNull()).select("vertex", (F.col("page_rank") / F.col("_out")).alias("_share"))
             sent = links.join(repeated(share, hub_parts, "vertex").withColumnRenamed("vertex", "src"), ["src", "_part"])
             got = sent.groupBy(F.col("dst").alias("vertex")).agg(F.sum(F.col("n") * F.col("_share")).alias("_got"))
@@ -314,5 +313,7 @@ def page_rank(
                 "vertex", "_out", new.alias("page_rank"), F.abs(new - F.col("page_rank")).alias("_moved")
             )
             after = materialize(after, f"{root}/step={step}")
-            moved, ranks = after.agg(F.max("_moved")).first()[0], after.drop("_moved")
+            of_idle = F.when(F.col("_out").isNull(), F.col("page_rank")).otherwise(0.0)
+            moved, idle = after.agg(F.max("_moved"), F.sum(of_idle)).first()
+            ranks = after.drop("_moved")
     return ranks.select("vertex", "page_rank")

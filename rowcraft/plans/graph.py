@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from rowcraft.operators import chains as C
 from rowcraft.operators import graph as G
@@ -158,8 +159,10 @@ FROM vertices LEFT JOIN sizes s USING (vertex) LEFT JOIN closed c USING (vertex)
 
 def vertex_page_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vertex's importance by the importance of those linking to it."""
-    lines = read_table(spark, data_dir, "graph_lines")
-    return G.page_rank(spark, adjacency_edges(lines), adjacency_rows(lines))
+    # The text is parsed once, as edges and vertices are read several times.
+    rows = G.materialize(adjacency_rows(read_table(spark, data_dir, "graph_lines")), f"{work_path(spark, 'adjacency')}/rows")
+    edges = rows.select(F.col("vertex").alias("src"), F.explode("neighbors").alias("dst"))
+    return G.page_rank(spark, edges, rows)
 
 
 def strongest_chains(spark: SparkSession, data_dir: str, source: int = 5306) -> DataFrame:

@@ -164,6 +164,20 @@ def test_page_ranks_match_the_linear_solution(spark, odd):
     assert max(abs(got[v] / exact[i] - 1) for v, i in at.items()) < 1e-3
 
 
+def test_page_rank_reads_edges_only_to_store_them(spark):
+    read = spark.sparkContext.accumulator(0)
+
+    def counted(edge):
+        read.add(1)
+        return edge
+
+    pairs = [(i, i % 7 + 100) for i in range(50)]
+    edges = spark.createDataFrame(spark.sparkContext.parallelize(pairs, 2).map(counted), "src long, dst long")
+    ranks = G.page_rank(spark, edges, spark.createDataFrame([(999,)], "vertex long"), tolerance=1e3)
+    assert ranks.count() == 58
+    assert read.value <= 2 * len(pairs)
+
+
 def test_triangles_of_hubs_and_blocks_are_the_same(spark, odd):
     lines = spark.read.parquet(f"{odd}/graph_lines.parquet")
     edges, heads = adjacency_edges(lines), adjacency_rows(lines)
