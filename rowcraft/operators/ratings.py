@@ -3,12 +3,13 @@
 All of them are single-pass ``groupBy`` aggregates with combinable buffers
 (count, sum, min, max, max_by, sketches), so Spark merges partial results
 map-side before the shuffle and a hot movie or user never sends its raw rows
-to one task.
+to one task.  Distinct raters or movies are counted apart from the other
+statistics, so that a task remembers bare pairs of ids.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rowcraft.functions.catalog import GENRE_NAMES, current_genres, with_titles
@@ -43,16 +44,27 @@ def most_rated_items(ratings: DataFrame, titles: DataFrame, k: int = 10) -> Data
     return with_titles(head, titles).select("rank", "item_id", "title", "n").orderBy("rank")
 
 
+def stats_and_distinct(rows: DataFrame, key: str, counted: str, *stats: Column) -> DataFrame:
+    """[key, *stats, _distinct]: statistics for each ``key``, and its number of different ``counted`` values.
+
+    Within one aggregate, every pair of ids would carry a running value of each statistic.
+    """
+    pairs = rows.select(F.col(key).alias("_key"), counted).distinct()
+    distinct = pairs.groupBy("_key").agg(F.count(counted).alias("_distinct"))
+    return rows.groupBy(key).agg(*stats).join(distinct, F.col(key).eqNullSafe(F.col("_key"))).drop("_key")
+
+
 def item_rating_stats(ratings: DataFrame) -> DataFrame:
     """Per movie: rows, valued ratings, distinct raters, mean, lowest and highest rating."""
-    return ratings.groupBy("item_id").agg(
+    stats = stats_and_distinct(
+        ratings, "item_id", "user_id",
         F.count(F.lit(1)).alias("n_rows"),
         F.count("rating").alias("n_rated"),
-        F.countDistinct("user_id").alias("n_users"),
         F.avg("rating").alias("avg_rating"),
         F.min("rating").alias("min_rating"),
         F.max("rating").alias("max_rating"),
     )
+    return stats.select("item_id", "n_rows", "n_rated", F.col("_distinct").alias("n_users"), "avg_rating", "min_rating", "max_rating")
 
 
 def top_items_by_mean(ratings: DataFrame, titles: DataFrame, min_count: int = 100, k: int = 20) -> DataFrame:
@@ -70,13 +82,14 @@ def top_items_by_mean(ratings: DataFrame, titles: DataFrame, min_count: int = 10
 
 def user_activity(ratings: DataFrame) -> DataFrame:
     """Per user: rows, distinct movies, mean rating, first and last rating time."""
-    return ratings.groupBy("user_id").agg(
+    stats = stats_and_distinct(
+        ratings, "user_id", "item_id",
         F.count(F.lit(1)).alias("n_rows"),
-        F.countDistinct("item_id").alias("n_movies"),
         F.avg("rating").alias("avg_rating"),
         F.min("rated_at").alias("first_rated_at"),
         F.max("rated_at").alias("last_rated_at"),
     )
+    return stats.select("user_id", "n_rows", F.col("_distinct").alias("n_movies"), "avg_rating", "first_rated_at", "last_rated_at")
 
 
 def item_ratings_by_year(ratings: DataFrame) -> DataFrame:

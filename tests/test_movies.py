@@ -55,3 +55,20 @@ def test_genre_with_only_null_ratings_has_null_mean(spark):
     ratings = spark.createDataFrame([(1, 7, None), (2, 7, None)], "user_id long, item_id long, rating double")
     movies = spark.createDataFrame([(7, "X", [0, 1] + [0] * 17, 1)], "item_id long, title string, genre_flags array<int>, line_no long")
     assert rows_of_spark(R.genre_popularity(ratings, movies)) == [("Action", 2, 1, None)]
+
+
+def test_distinct_counts_with_null_ids_and_copies(spark):
+    from rowcraft.operators import ratings as R
+
+    rows = [(1, 7, 2.0), (1, 7, 2.0), (2, 7, None), (None, 7, 5.0), (None, None, None), (3, None, 1.0)]
+    ratings = spark.createDataFrame(rows, "user_id long, item_id long, rating double").selectExpr("*", "timestamp_seconds(0) AS rated_at")
+    assert set(rows_of_spark(R.item_rating_stats(ratings))) == {(7, 4, 3, 2, 3.0, 2.0, 5.0), (None, 2, 1, 1, 1.0, 1.0, 1.0)}
+    users = R.user_activity(ratings).select("user_id", "n_rows", "n_movies", "avg_rating")
+    assert set(rows_of_spark(users)) == {(1, 2, 1, 2.0), (2, 1, 1, None), (3, 1, 0, 1.0), (None, 2, 1, 5.0)}
+
+
+@pytest.mark.parametrize("job", [M.movie_rating_stats, M.user_activity_stats], ids=lambda j: j.__name__)
+def test_pairs_of_ids_are_remembered_without_statistics(spark, sf0001, job):
+    plan = job(spark, sf0001)._jdf.queryExecution().optimizedPlan().toString()
+    assert "avg(" in plan
+    assert not [line for line in plan.splitlines() if "avg(" in line and "distinct" in line]
