@@ -58,6 +58,20 @@ def test_any_order_of_arrival_gives_the_same_sessions(spark, tmp_path):
         assert stored(spark, str(tmp_path)) == scanned(rows[: i * 100 + 120])
 
 
+def test_runs_of_one_new_rating_need_no_counting(spark):
+    at = lambda minutes: START + timedelta(minutes=minutes)
+    new = spark.createDataFrame([(1, 7, 4.0, at(0)), (1, 7, 4.0, at(60)), (1, 8, 4.0, at(70)), (2, 7, 4.0, at(25))], S.RATINGS)
+    old = spark.createDataFrame([(2, at(0), at(0), 1, 1), (3, at(0), at(0), 1, 1)], S.SESSIONS)
+    for hot_user in (S.HOT_USER_RATINGS, 1):
+        runs = S.touched_runs(new, old, hot_user).selectExpr("user_id", "lasted div 60000000", "size(replaced)", "n_ratings").collect()
+        assert sorted(map(tuple, runs), key=str) == [(1, 0, 0, 1), (1, 10, 0, None), (2, 25, 1, None)]
+
+
+def test_many_ratings_of_one_user_give_the_same_sessions(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(S.touched_runs, "__defaults__", (10,))
+    test_any_order_of_arrival_gives_the_same_sessions(spark, tmp_path)
+
+
 def test_nothing_to_count(spark, tmp_path):
     S.add_ratings(spark, str(tmp_path), spark.createDataFrame([], S.RATINGS))
     S.add_ratings(spark, str(tmp_path), spark.createDataFrame([(None, 1, 1.0, START), (1, 1, 1.0, None)], S.RATINGS))
